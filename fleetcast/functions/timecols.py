@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -19,12 +22,12 @@ def _col(c: Column | str) -> Column:
 
 def epoch_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a naive timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
 
 
 def from_epoch_micros(c: Column | str) -> Column:
     """Inverse of ``epoch_micros``."""
-    return F.timestamp_add("MICROSECOND", _col(c), _EPOCH)
+    return F.timestamp_add("MICROSECOND", _col(c), _epoch())
 
 
 HOUR_MICROS = 3_600_000_000
