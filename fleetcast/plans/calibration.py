@@ -131,3 +131,101 @@ def calibrate_bias(spark: SparkSession, tables_dir: str, *, as_of=CALIBRATION_AS
 def select_station(spark: SparkSession, tables_dir: str, *, as_of=CALIBRATION_AS_OF) -> DataFrame:
     """The current official observation of every site's configured station."""
     return current_observation(load(spark, tables_dir, "sites"), load(spark, tables_dir, "station_feed"), as_of)
+
+
+def station_pairs(sites: DataFrame, feed: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Every station observation with a temperature, matched to the configured
+    sensor's nearest reading among those received by the observation's first
+    download.  ``sensor_id, obs_ts, station_temp, local_ts, local_temp, error``."""
+    from fleetcast.plans.stations import observations
+
+    obs = observations(type_feed(feed)).filter(F.col("temp").isNotNull())
+    s = sites.select("sensor_id", F.col("station_id").alias("_sid"))
+    probes = obs.join(s, obs["station_id"] == s["_sid"]).select(
+        "sensor_id", "obs_ts", F.col("temp").alias("station_temp"), "first_fetched_at"
+    )
+    near = nearest_reading(
+        probes, telemetry, keys=["sensor_id", "obs_ts"], time_col="obs_ts", bound="first_fetched_at"
+    )
+    j = probes.join(near, ["sensor_id", "obs_ts"])
+    return j.select(
+        "sensor_id",
+        "obs_ts",
+        "station_temp",
+        "local_ts",
+        "local_temp",
+        round2(F.col("local_temp") - F.col("station_temp")).alias("error"),
+    )
+
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_pairs(
+        load(spark, tables_dir, "sites"), load(spark, tables_dir, "station_feed"), load(spark, tables_dir, "telemetry")
+    )
+
+
+def sensor_station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet-wide as-of match of station observations to sensor readings with the calibration error."""
+    return _pairs(spark, tables_dir)
+
+
+def backfill(pairs: DataFrame, retained: int = RETAINED) -> DataFrame:
+    """Replay of the ledger over time-ordered pairs, one row per appended pair.
+
+    Pairs of one minute are adjacent in time order, so a pair is skipped
+    exactly when an earlier pair has the same minute: the first of each minute
+    is appended.  The retained ledger after an append is then the last
+    ``retained`` appended entries, a bounded window frame."""
+    p = pairs.withColumn("obs_minute", floor_minute("obs_ts"))
+    first = p.groupBy("sensor_id", "obs_minute").agg(F.min_by("error", "obs_ts").alias("error"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("sensor_id").orderBy("obs_minute").rowsBetween(-(retained - 1), 0)
+    led = F.collect_list("error").over(w)
+    return first.select(
+        "sensor_id",
+        "obs_minute",
+        "error",
+        smoothed(led).alias("bias"),
+        F.size(led).cast("int").alias("entries"),
+    )
+
+
+def bias_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bias each sensor would have reported after every observation, from an empty ledger."""
+    return backfill(_pairs(spark, tables_dir))
+
+
+def sensor_error_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of each sensor's differences from its configured station."""
+    p = _pairs(spark, tables_dir)
+    return p.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.stddev_pop("error").alias("sd_error"),
+        F.max("obs_ts").alias("last_obs_ts"),
+    )
+
+
+def ledger_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read-only bias per stored ledger: smoothed and last raw error, over all kept entries."""
+    led = ledger_arrays(load(spark, tables_dir, "ledger_files"))
+    return led.select(
+        "sensor_id",
+        F.size("entries").cast("int").alias("entries"),
+        smoothed(F.col("entries.error")).alias("bias"),
+        last_error(F.col("entries")).alias("last_error"),
+    )
+
+
+def load_bias_ledger(spark: SparkSession, tables_dir: str, *, save_to: str | None = None) -> DataFrame:
+    """Stored ledgers as typed rows in insertion order; corrupt files load as
+    empty.  Saving writes the same layout back, one ledger per sensor."""
+    from fleetcast.sources.ledger import load_ledger_rows, parsed_entries
+
+    files = load(spark, tables_dir, "ledger_files")
+    if save_to:
+        p = parsed_entries(files).filter(F.col("entries").isNotNull())
+        save_ledgers(p.select("sensor_id", "entries"), save_to, CALIBRATION_AS_OF)
+    return load_ledger_rows(files)
