@@ -64,8 +64,8 @@ def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / 60_000_000.0
 
 
-# A full date and time with a space or a T between; seconds may carry a fraction.
-_FULL_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# A full date and time with a space or a T between.
+_FULL_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
 def parse_full_timestamp(c: Column | str) -> Column:
