@@ -62,8 +62,8 @@ def knn_one(hours: pd.DataFrame, as_of, k=5, horizon=48):
     return out
 
 
-def forecast(tel: pd.DataFrame, as_of, bias: dict, k=5, horizon=48) -> pd.DataFrame:
-    r = readings(tel, as_of=as_of)
+def forecast(tel: pd.DataFrame, as_of, bias: dict, k=5, horizon=48, received_by=None) -> pd.DataFrame:
+    r = readings(tel, as_of=as_of, received_by=received_by)
     h = hourly(r)
     rows = []
     for sid, g in h.groupby("sensor_id"):
