@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcast.sources.schemas import FORECAST_ARCHIVE
 from fleetcast.sources.sinks import path_exists
@@ -57,4 +58,8 @@ def append_snapshot(spark: SparkSession, forecast: DataFrame, path: str) -> Data
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], FORECAST_ARCHIVE)
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    stored = T.StructType(
+        list(FORECAST_ARCHIVE.fields)
+        + [T.StructField("snapshot_date", T.DateType()), T.StructField("snapshot_id", T.StringType())]
+    )
+    return spark.read.schema(stored).parquet(path).select(*ARCHIVE_COLUMNS)
