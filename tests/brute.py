@@ -109,3 +109,68 @@ def ledger_entries(body):
         if math.isfinite(err):
             out.append((e.get("date"), err))
     return out
+
+
+_OBS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def num(v):
+    if v is None:
+        return None
+    t = str(v).strip()
+    import re
+
+    if not re.match(_NUM, t):
+        return None
+    x = float(t)
+    return x if math.isfinite(x) else None
+
+
+def obs_time(date, time, tz):
+    import re
+
+    text = " ".join(p for p in (date, time) if p is not None).strip()
+    if not re.match(_OBS, text):
+        return None
+    t = pd.to_datetime(text, errors="coerce")
+    if pd.isna(t):
+        return None
+    return t.tz_localize("UTC").tz_convert(tz).tz_localize(None)
+
+
+def nearest(r: pd.DataFrame, t):
+    """Nearest row of ``r`` (sorted by ts) to ``t``; earlier wins a tie."""
+    d = (r.ts - t).abs()
+    best = d.min()
+    return r[d == best].sort_values("ts").iloc[0]
+
+
+def calibrate(sites, feed, tel, ledgers, as_of, retained=15):
+    as_of = pd.Timestamp(as_of)
+    recs = feed[feed.fetched_at <= as_of]
+    recs = recs[recs.poll_id == recs.poll_id.max()]
+    r = readings(tel, as_of=as_of)
+    r = r[r.temp.notna()]
+    out = {}
+    for s in sites.itertuples():
+        body = ledgers[ledgers.sensor_id == s.sensor_id].body
+        entries = ledger_entries(body.iloc[0]) if len(body) else []
+        entries = [(pd.to_datetime(d, format="%Y-%m-%d %H:%M", errors="coerce") if d else None, e) for d, e in entries]
+        appended = False
+        m = recs[recs.ID == s.station_id].sort_values("pos") if s.station_id is not None else recs.iloc[0:0]
+        if len(m):
+            o = m.iloc[0]
+            t = obs_time(o.DATE, o.TIME, s.tz or "Asia/Kolkata")
+            st = num(o.CURR_TEMP)
+            rs = r[r.sensor_id == s.sensor_id]
+            if t is not None and st is not None and len(rs):
+                local = nearest(rs, t).temp
+                err = float(np.rint((local - st) * 100) / 100)
+                minute = t.floor("min")
+                if not any(d == minute for d, _ in entries):
+                    entries = (entries + [(minute, err)])[-retained:]
+                    appended = True
+        errs = [e for _, e in entries]
+        out[s.sensor_id] = (ewma(errs), errs[-1] if errs else 0.0, len(errs), appended)
+    return out
