@@ -8,6 +8,7 @@ from fleetcast.functions.timecols import (
     floor_hour,
     floor_minute,
     from_epoch_micros,
+    micros_between,
     minutes_between,
     parse_full_timestamp,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "floor_hour",
     "floor_minute",
     "from_epoch_micros",
+    "micros_between",
     "minutes_between",
     "parse_full_timestamp",
 ]

@@ -21,8 +21,21 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_micros(c: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a naive timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
+    """Microseconds since 1970-01-01 00:00 of a naive timestamp, from its
+    calendar fields (``timestampdiff`` would cast through the session zone)."""
+    t = _col(c)
+    seconds = F.date_part(F.lit("SECOND"), t)  # decimal seconds with the fraction
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """``later - earlier`` in microseconds of wall-clock time."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
 
 def from_epoch_micros(c: Column | str) -> Column:
@@ -61,7 +74,7 @@ def day_of(c: Column | str) -> Column:
 
 def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in minutes, as a fraction."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / 60_000_000.0
+    return micros_between(later, earlier) / 60_000_000.0
 
 
 # A full date and time with a space or a T between.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions import day_of, finite_or_null, floor_hour, minutes_between
+from fleetcast.functions import day_of, finite_or_null, floor_hour, micros_between, minutes_between
 from fleetcast.operators.readings import distinct_seq, hourly_mean as hourly_rollup, keep_last, latest_usable, usable
 from fleetcast.session import table_path
 from fleetcast.sources.schemas import MEASURES, TELEMETRY
@@ -181,7 +181,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, *, threshold_minut
     """Per sensor and day: rows landed, rows landed later than the threshold, worst delay."""
     t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "received_at").withColumn("day", day_of("ts"))
     t = t.repartition("sensor_id", "day").dropDuplicates(["sensor_id", "day", "seq"])
-    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    delay = micros_between("received_at", "ts")
     return t.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(delay > F.lit(int(threshold_minutes * 60_000_000)), 1)).alias("late"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.functions.timecols import micros_between
 from fleetcast.operators.geo_knn import nearest_stations
 from fleetcast.session import table_path
 from fleetcast.sources.schemas import SITES
@@ -75,7 +76,7 @@ def stale_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: polls carrying it, newest observation, and the largest age
     of its observation at download time in whole minutes."""
     t = type_feed(_feed(spark, tables_dir)).filter(F.col("station_id").isNotNull())
-    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("obs_ts"), F.col("fetched_at")) / F.lit(60_000_000))
+    lag = F.floor(micros_between("fetched_at", "obs_ts") / F.lit(60_000_000))
     return t.groupBy("station_id").agg(
         F.count_distinct("poll_id").alias("polls"),
         F.max("obs_ts").alias("last_obs_ts"),

@@ -78,6 +78,6 @@ def newest_poll(feed: DataFrame, as_of=None) -> DataFrame:
     so the scan of the feed is filtered once it is known."""
     recs = feed
     if as_of is not None:
-        recs = recs.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        recs = recs.filter(F.col("fetched_at") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     newest = recs.agg(F.max("poll_id")).scalar()
     return recs.filter(F.col("poll_id") == newest)

@@ -63,7 +63,7 @@ class LiveCycle:
         changed = self.ingest.changed_sensors(batch_id)
         hours = training_hours(readings.join(changed, "sensor_id", "left_semi"), as_of=as_of)
         fc = forecast_frame(hours, as_of=as_of, bias=cal.select("sensor_id", "bias"))
-        snap = fc.withColumn("snapshot_ts", F.lit(as_of).cast("timestamp_ntz")).persist()
+        snap = fc.withColumn("snapshot_ts", F.lit(str(as_of)).cast("timestamp_ntz")).persist()
         append_snapshot(self.spark, snap, f"{self.out}/archive")
         publish_latest(self.spark, snap, f"{self.out}/published")
         snap.unpersist()
