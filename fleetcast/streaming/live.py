@@ -61,7 +61,7 @@ class LiveCycle:
         cal = calibrate(self.sites, self.feed, readings, self.ledgers_before(batch_id), as_of=as_of).persist()
         write_batch(ledger_bodies(cal.select("sensor_id", F.col("ledger").alias("entries")), as_of), f"{self.out}/ledgers", batch_id)
         changed = self.ingest.changed_sensors(batch_id)
-        hours = training_hours(readings.join(changed, "sensor_id", "left_semi"), as_of=as_of)
+        hours = training_hours(readings.join(changed, "sensor_id", "left_semi"), as_of=as_of).persist()
         fc = forecast_frame(hours, as_of=as_of, bias=cal.select("sensor_id", "bias"))
         snap = fc.withColumn("snapshot_ts", F.lit(str(as_of)).cast("timestamp_ntz")).persist()
         append_snapshot(self.spark, snap, f"{self.out}/archive")
