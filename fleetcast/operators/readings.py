@@ -64,10 +64,10 @@ def hourly_mean(
     Deduplicates first (largest seq per sensor and time).  Hours without any
     temperature are dropped, not filled; ``n`` counts readings with one.
 
-    The raw rows are shuffled once, hashed on ``(sensor_id, hour_ts)``: both the
-    deduplication key ``(sensor_id, hour_ts, ts)`` and the rollup key are
-    clustered by that partitioning, so no second exchange is planned and a hot
-    sensor is split across all of its hours.
+    Deduplication is hashed on ``(sensor_id, ts)``, so a sensor holding a large
+    share of the rows is spread over all tasks; the hourly rollup is then a
+    partial (map-side) aggregate, so only one partial row per hour and task
+    crosses the second exchange.
 
     ``as_of`` keeps readings taken by then, ``received_by`` rows landed by then
     (before deduplication, so a later resend is not yet visible).  ``last`` adds
@@ -79,8 +79,7 @@ def hourly_mean(
         t = t.filter(F.col("ts") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     if received_by is not None:
         t = t.filter(F.col("received_at") <= F.lit(str(received_by)).cast("timestamp_ntz")).drop("received_at")
-    t = t.withColumn("hour_ts", floor_hour("ts")).repartition("sensor_id", "hour_ts")
-    latest = keep_last(t, ["seq", *measures], keys=("sensor_id", "hour_ts", "ts"), clean=measures)
+    latest = keep_last(t, ["seq", *measures], clean=measures).withColumn("hour_ts", floor_hour("ts"))
     aggs = [F.avg(m).alias(m) for m in measures] + [F.count("temp").alias("n")]
     if last:
         aggs.append(F.max(F.when(F.col("temp").isNotNull(), F.struct("ts", "temp"))).alias("_last"))

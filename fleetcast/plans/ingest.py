@@ -64,9 +64,14 @@ def ingest_window(spark: SparkSession, tables_dir: str, *, as_of=WINDOW_AS_OF) -
     w = w.withColumn("end_date", end).withColumn(
         "start_date", F.date_sub(end, F.when(F.col("known"), LOOKBACK_DAYS).otherwise(BOOTSTRAP_DAYS))
     )
-    items = typed_items(load(spark, tables_dir, "payloads")).select("sensor_id", F.to_date("ts").alias("d"))
+    # Items are counted per sensor and day first, so a sensor with many items is
+    # one small row per day before it meets its window.
+    items = typed_items(load(spark, tables_dir, "payloads")).groupBy("sensor_id", F.to_date("ts").alias("d")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
     counted = w.join(items, "sensor_id", "left").groupBy("sensor_id", "known", "start_date", "end_date").agg(
-        F.count(F.when(F.col("d").between(F.col("start_date"), F.col("end_date")), 1)).alias("items")
+        F.coalesce(F.sum(F.when(F.col("d").between(F.col("start_date"), F.col("end_date")), F.col("c"))), F.lit(0))
+        .cast("long").alias("items")
     )
     return counted.select("sensor_id", "known", "start_date", "end_date", "items")
 

@@ -3,9 +3,10 @@ reports of the telemetry table.
 
 Shared rule: copies of a landed row share its ``seq`` and count once; per
 ``(sensor_id, ts)`` the row with the largest ``seq`` is the reading; a NaN
-temperature is missing.  Aggregations are keyed finer than the sensor (by time
-or day) before any per-sensor step, so a sensor holding a large share of the
-rows is spread over many tasks, and per-sensor totals are partial aggregates.
+temperature is missing.  Raw rows are only ever hashed on fine keys such as
+``(sensor_id, ts)`` or ``seq``; rollups to days or sensors are partial
+(map-side) aggregates, so a sensor holding a large share of the rows never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions import day_of, finite_or_null, floor_hour, micros_between, minutes_between
+from fleetcast.functions import day_of, epoch_micros, finite_or_null, floor_hour, micros_between, minutes_between
 from fleetcast.operators.readings import distinct_seq, hourly_mean as hourly_rollup, keep_last, latest_usable, usable
 from fleetcast.session import table_path
 from fleetcast.sources.schemas import MEASURES, TELEMETRY
@@ -130,9 +131,8 @@ FROM readings GROUP BY sensor_id, CAST(ts AS DATE)
 
 def daily_sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily count, count with temperature, min, max and mean per sensor."""
-    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp").withColumn("day", day_of("ts"))
-    t = t.repartition("sensor_id", "day")
-    r = keep_last(t, ["seq", "temp"], keys=("sensor_id", "day", "ts"))
+    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp")
+    r = keep_last(t, ["seq", "temp"]).withColumn("day", day_of("ts"))
     return r.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("temp").alias("n_temp"),
@@ -153,14 +153,20 @@ FROM l WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 15 MINUTE
 def reading_gaps(spark: SparkSession, tables_dir: str, *, threshold_minutes: float = 15) -> DataFrame:
     """Consecutive readings of a sensor further apart than the threshold.
 
-    Consecutive pairs are found within each (sensor, day) partition, and the
-    pairs spanning days from the per-day first and last times, so no task
-    holds a whole sensor's history."""
-    d = _tel(spark, tables_dir).select("sensor_id", "ts").withColumn("day", day_of("ts"))
-    d = d.repartition("sensor_id", "day").dropDuplicates(["sensor_id", "day", "ts"])
-    w = Window.partitionBy("sensor_id", "day").orderBy("ts")
-    inner = d.select("sensor_id", F.lag("ts").over(w).alias("gap_start"), F.col("ts").alias("gap_end"))
-    days = d.groupBy("sensor_id", "day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    Times are bucketed by the threshold's width: two readings in one bucket are
+    closer than the threshold, so only the step from a bucket's last reading to
+    the next non-empty bucket's first can be a gap.  Buckets are summarised by a
+    partial aggregate, consecutive buckets are found within each (sensor, day),
+    and the steps between days from per-day first and last times, so no task
+    holds more than a day's buckets or a sensor's days."""
+    width = int(threshold_minutes * 60_000_000)
+    t = _tel(spark, tables_dir).select("sensor_id", "ts")
+    t = t.withColumn("bucket", F.floor(epoch_micros("ts") / F.lit(width)))
+    b = t.groupBy("sensor_id", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    b = b.withColumn("day", day_of("first_ts"))
+    wb = Window.partitionBy("sensor_id", "day").orderBy("bucket")
+    inner = b.select("sensor_id", F.lag("last_ts").over(wb).alias("gap_start"), F.col("first_ts").alias("gap_end"))
+    days = b.groupBy("sensor_id", "day").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
     wd = Window.partitionBy("sensor_id").orderBy("day")
     across = days.select("sensor_id", F.lag("last_ts").over(wd).alias("gap_start"), F.col("first_ts").alias("gap_end"))
     pairs = inner.unionByName(across).filter(F.col("gap_start").isNotNull())
@@ -179,8 +185,8 @@ FROM once GROUP BY sensor_id, CAST(ts AS DATE)
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, *, threshold_minutes: float = 60) -> DataFrame:
     """Per sensor and day: rows landed, rows landed later than the threshold, worst delay."""
-    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "received_at").withColumn("day", day_of("ts"))
-    t = t.repartition("sensor_id", "day").dropDuplicates(["sensor_id", "day", "seq"])
+    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "received_at").dropDuplicates(["seq"])
+    t = t.withColumn("day", day_of("ts"))
     delay = micros_between("received_at", "ts")
     return t.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -226,9 +232,8 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_temp_quantiles(spark: SparkSession, tables_dir: str, *, accuracy: int = 10000) -> DataFrame:
     """Approximate daily median and 95th percentile per sensor (rank error
     at most n / accuracy), from mergeable quantile sketches."""
-    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp").withColumn("day", day_of("ts"))
-    t = t.repartition("sensor_id", "day")
-    r = usable(keep_last(t, ["seq", "temp"], keys=("sensor_id", "day", "ts")))
+    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp")
+    r = usable(keep_last(t, ["seq", "temp"])).withColumn("day", day_of("ts"))
     q = F.percentile_approx("temp", [0.5, 0.95], accuracy)
     return r.groupBy("sensor_id", "day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "sensor_id", "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
@@ -255,9 +260,8 @@ FROM readings GROUP BY CAST(ts AS DATE)
 
 def fleet_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: readings, reporting sensors, sensors with a temperature and registered sites reporting."""
-    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp").withColumn("day", day_of("ts"))
-    t = t.repartition("sensor_id", "day")
-    r = keep_last(t, ["seq", "temp"], keys=("sensor_id", "day", "ts"))
+    t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp")
+    r = keep_last(t, ["seq", "temp"]).withColumn("day", day_of("ts"))
     per = r.groupBy("day", "sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("temp").alias("n_temp")
     )
@@ -292,8 +296,7 @@ def health_checks(spark: SparkSession, tables_dir: str, *, as_of=HEALTH_AS_OF) -
 
     t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", "temp")
     t = t.filter(F.col("ts") <= F.lit(str(as_of)).cast("timestamp_ntz"))
-    t = t.withColumn("hour_ts", floor_hour("ts")).repartition("sensor_id", "hour_ts")
-    r = keep_last(t, ["seq", "temp"], keys=("sensor_id", "hour_ts", "ts"))
+    r = keep_last(t, ["seq", "temp"]).withColumn("hour_ts", floor_hour("ts"))
     per_hour = r.groupBy("sensor_id", "hour_ts").agg(
         F.count(F.lit(1)).alias("rows"), F.count("temp").alias("n_temp"), F.max("ts").alias("latest_ts")
     )
