@@ -17,7 +17,7 @@ def readings(tel: pd.DataFrame, as_of=None, received_by=None) -> pd.DataFrame:
         t = t[t.ts <= pd.Timestamp(as_of)]
     if received_by is not None:
         t = t[t.received_at <= pd.Timestamp(received_by)]
-    t = t.sort_values("seq").groupby(["sensor_id", "ts"], as_index=False).last()
+    t = t.sort_values("seq").drop_duplicates(["sensor_id", "ts"], keep="last")
     t = t.copy()
     t.loc[~np.isfinite(t.temp.astype(float)), "temp"] = np.nan
     return t
