@@ -67,6 +67,7 @@ class LiveCycle:
         append_snapshot(self.spark, snap, f"{self.out}/archive")
         publish_latest(self.spark, snap, f"{self.out}/published")
         snap.unpersist()
+        hours.unpersist()
         cal.unpersist()
 
     def start(self, landing: str, checkpoint: str, trigger: dict | None = None, files_per_trigger: int = 1):
