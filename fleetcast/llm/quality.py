@@ -62,18 +62,19 @@ def count_chars(text: Column, chars: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters that aren't ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, SPACES[1:], " " * (len(SPACES) - 1)), " "), "")
+    return F.array_remove(F.split(text, f"[{SPACES}]+"), "")
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a window of ``window`` words that the text has twice or more, overlaps included.
 
-    The windows are compared as strings.  Only a text that has a repeated window sorts them.
+    Windows are hashed first.  Only where two hashes are equal are the windows themselves compared, as strings.
     """
     count = F.size(words) - window + 1
+    starts = F.sequence(F.lit(0), count - 1)
 
-    def text_at(i: Column) -> Column:
-        return F.array_join(F.slice(words, i, window), " ")
+    def window_at(i: Column) -> list[Column]:
+        return [F.get(words, i + k) for k in range(window)]
 
     def covered(found: Column) -> Column:
         same = lambda i, x: F.coalesce(F.get(found, i)["text"] == x["text"], F.lit(False))
@@ -83,19 +84,17 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
             lambda s, i: F.struct((s["n"] + i + window - F.greatest(i, s["end"])).alias("n"), (i + window).alias("end")),
         )["n"])
 
-    def counted(texts: Column) -> Column:
-        pairs = F.transform(texts, lambda t, i: F.struct(t.alias("text"), i.alias("at")))
-        return F.when(F.size(F.array_distinct(texts)) == F.size(texts), F.lit(0)).otherwise(
-            _let(F.sort_array(pairs), covered)
-        )
-
-    return F.when(count < 2, F.lit(0)).otherwise(_let(F.transform(F.sequence(F.lit(1), count), text_at), counted))
+    pairs = F.transform(starts, lambda i: F.struct(F.concat_ws(" ", *window_at(i)).alias("text"), i.alias("at")))
+    hashes = F.transform(starts, lambda i: F.xxhash64(*window_at(i)))
+    return F.when(count < 2, F.lit(0)).when(F.size(F.array_distinct(hashes)) == count, F.lit(0)).otherwise(
+        _let(F.sort_array(pairs), covered)
+    )
 
 
 def measures(text: Column) -> Column:
     """Struct of the counts that the rules need; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    stop = F.array(*[F.lit(w) for w in sorted(set(STOP_WORDS))])
+    stop = sorted(set(STOP_WORDS))
 
     def line_counts(lines: Column) -> Column:
         cut = F.filter(lines, lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…"))
@@ -109,16 +108,18 @@ def measures(text: Column) -> Column:
         plain = lambda w: F.lower(F.rtrim(w, F.lit(".,;:!?")))
         return F.struct(
             F.size(words).alias("words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("chars"),
             repeated_words(words).alias("repeated"),
-            F.size(F.filter(words, lambda w: F.array_contains(stop, plain(w)))).alias("stop"),
+            F.size(F.filter(words, lambda w: plain(w).isin(*stop))).alias("stop"),
         )
 
-    filled = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACES, "") != "")
+    filled = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
+    marks = F.regexp_replace(text, f"[^{CAPITALS}{SYMBOLS}!]+", "")
     return F.struct(
-        F.char_length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        count_chars(text, SYMBOLS).cast("long").alias("n_symbols"),
-        count_chars(text, "!").alias("exclamations"),
-        count_chars(text, CAPITALS).alias("capitals"),
+        _let(marks, lambda m: F.struct(
+            count_chars(m, SYMBOLS).cast("long").alias("symbols"), count_chars(m, "!").alias("exclamations"),
+            count_chars(m, CAPITALS).alias("capitals"),
+        )).alias("m"),
         _let(words_of(text), word_counts).alias("w"),
         _let(filled, line_counts).alias("l"),
     )
@@ -142,18 +143,18 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         values = {
             "n_words": m["w"]["words"],
             "repeat_share": m["w"]["repeated"] / n,
-            "mean_word_chars": m["word_chars"] / n,
-            "symbols_per_word": m["n_symbols"] / n,
-            "exclamations_per_word": m["exclamations"] / n,
-            "capital_share": m["capitals"] / F.greatest(m["word_chars"], F.lit(1)),
+            "mean_word_chars": m["w"]["chars"] / n,
+            "symbols_per_word": m["m"]["symbols"] / n,
+            "exclamations_per_word": m["m"]["exclamations"] / n,
+            "capital_share": m["m"]["capitals"] / F.greatest(m["w"]["chars"], F.lit(1)),
             "stop_word_share": m["w"]["stop"] / n,
             "dup_line_share": m["l"]["dup"] / lines,
             "ellipsis_line_share": m["l"]["cut"] / lines,
         }
         base, more = fails(BASE_RULES, values), fails(rules, values)
         return F.struct(
-            m["w"]["words"].cast("long").alias("n_words"), m["word_chars"].alias("word_chars"),
-            m["n_symbols"].alias("n_symbols"), m["l"]["dup"].cast("long").alias("n_dup_lines"),
+            m["w"]["words"].cast("long").alias("n_words"), m["w"]["chars"].alias("word_chars"),
+            m["m"]["symbols"].alias("n_symbols"), m["l"]["dup"].cast("long").alias("n_dup_lines"),
             m["w"]["repeated"].cast("long").alias("n_repeat_words"), (F.size(base) > 0).alias("base_failed"),
             (F.size(base) + F.size(more) == 0).alias("kept"), F.concat(base, more).alias("broken"),
         )
