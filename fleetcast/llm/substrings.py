@@ -5,6 +5,7 @@ a seed of their own are left out; the others are put in suffix order, where equa
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +28,12 @@ _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def stretches(text: str) -> dict[str, np.ndarray]:
-    """Runs of starts whose strings have one smallest seed: its ``hash``, the first start and the last.
-
-    A run in which that seed occurs more than once is listed twice, since strings in it can be equal.
-    """
+    """Runs of starts whose strings have one smallest seed: its ``hash``, the first and last start and where the seed
+    is ``at``, or -1 if the text has it more than once."""
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
     n = len(data) - LENGTH + 1
     if n < 1:
-        return {"hash": np.zeros(0, np.uint64), "start": np.zeros(0, np.int64), "end": np.zeros(0, np.int64)}
+        return {"hash": np.zeros(0, np.uint64)} | dict.fromkeys(("start", "end", "at"), np.zeros(0, np.int64))
     powers, back = np.full(len(data), _BASE, np.uint64), np.full(len(data), pow(_BASE, -1, 2**64), np.uint64)
     powers[0] = back[0] = 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * np.cumprod(powers))))
@@ -47,10 +46,9 @@ def stretches(text: str) -> dict[str, np.ndarray]:
         least, width = np.minimum(least[:-step], least[step:]), width + step
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     ends = np.append(starts[1:], n) - 1
-    order = np.argsort(seeds, kind="stable")
-    twice = np.isin(least[starts], seeds[order][1:][seeds[order][1:] == seeds[order][:-1]])
-    again = np.concatenate((np.arange(len(starts)), np.flatnonzero(twice)))
-    return {"hash": least[starts][again], "start": starts[again], "end": ends[again]}
+    own, order = least[starts], np.argsort(seeds)
+    first, after = (np.searchsorted(seeds, own, side, sorter=order) for side in ("left", "right"))
+    return {"hash": own, "start": starts, "end": ends, "at": np.where(after - first == 1, order[first], -1)}
 
 
 def repeats(strings: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
@@ -83,13 +81,28 @@ def repeats(strings: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]
         equal.append((doc, start + i))
         first = min(first, (doc, start + i))
     close()
-    return found
+    by_doc: dict[int, list[tuple[int, int]]] = {}
+    for doc, start, end in found:
+        by_doc.setdefault(doc, []).append((start, end))
+    return [(doc, *span) for doc, spans in by_doc.items() for span in merged(spans)]
 
 
-def recurs(piece: bytes) -> bool:
-    """Whether a piece could hold a string of ``LENGTH`` bytes twice; only short pieces are looked through."""
-    n = len(piece) - LENGTH + 1
-    return n > LENGTH or len({piece[i : i + LENGTH] for i in range(n)}) < n
+def comparable(pieces: list[tuple[int, int, bytes, int]]) -> list[tuple[int, int, bytes]]:
+    """The different pieces of one seed that could share a string of ``LENGTH`` bytes.
+
+    Such a string reaches far enough beyond the seed on one side at least, so two pieces that share one agree there.
+    Where a seed recurs in a text, all pieces stay.
+    """
+    if any(at < 0 for *_, at in pieces):
+        return [p[:3] for p in pieces]
+    reach = (LENGTH - SEED_BYTES) // 2
+    sides = [(b"<" + p[max(at - reach, 0) : at], b">" + p[at + SEED_BYTES :][:reach]) for *_, p, at in pieces]
+    seen = Counter(side for both in sides for side in both if len(side) > reach)
+    return [p[:3] for p, both in zip(pieces, sides) if any(seen[side] > 1 for side in both)]
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -98,47 +111,54 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or before in the same one.
     """
 
+    def sample(text: str) -> dict[str, np.ndarray]:
+        """Seeds of a text; one that recurs is listed twice, since strings around it can be equal."""
+        runs = stretches(text)
+        return {"hash": np.concatenate((runs["hash"], runs["hash"][runs["at"] < 0]))}
+
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        many = rows["hash"].duplicated(keep=False)
-        return rows[many].drop_duplicates().assign(hash=lambda r: r["hash"].to_numpy().view(np.int64))
+        many = rows[rows["hash"].duplicated(keep=False)].drop_duplicates()
+        return many.assign(hash=many["hash"].to_numpy().view(np.int64))
 
-    found = match_hashes(docs, stretches, shared, "hash long, doc_id long, start int, end int")
-    wanted = found.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("hash", "start", "end")).alias("runs"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna()
+    found = match_hashes(docs, sample, shared, "hash long, doc_id long")
+    wanted = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("hash").alias("seeds"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, text, runs in batch.itertuples(index=False):
-                data = text.encode("utf-8")
-                out += [(r["hash"], doc, r["start"], data[r["start"] : r["end"] + LENGTH]) for r in runs]
-            yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "piece"])
+            for doc, text, seeds in batch.dropna().itertuples(index=False):
+                data, runs = text.encode("utf-8"), stretches(text)
+                some = np.isin(runs["hash"].view(np.int64), seeds)
+                for seed, start, end, at in zip(*(runs[c][some].astype(np.int64).tolist() for c in runs)):
+                    out.append((seed, doc, start, data[start : end + LENGTH], at - start if at >= 0 else -1))
+            yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "piece", "at"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pieces come in the order of seed, document and place.  One that is known repeats as a whole."""
-        seed, known, waiting, size = None, set(), [], 0
+        seed, known, own, waiting = None, set(), [], []
         for batch in batches:
             out = []
-            for own, doc, start, piece in batch.itertuples(index=False):
-                if own != seed:
-                    if len(known) == 1 and waiting and not recurs(waiting[-1][2]):
-                        size -= len(waiting.pop()[2])
-                    if size > CHUNK:
+            for new, doc, start, piece, at in batch.itertuples(index=False):
+                if new != seed:
+                    waiting += comparable(own)
+                    if sum(len(p) for *_, p in waiting) > CHUNK:
                         out += repeats(waiting)
-                        waiting, size = [], 0
-                    seed, known = own, set()
+                        waiting = []
+                    seed, known, own = new, set(), []
                 if piece in known:
                     out.append((doc, start, start + len(piece)))
-                    continue
-                known.add(piece)
-                waiting.append((doc, start, piece))
-                size += len(piece)
+                else:
+                    known.add(piece)
+                    own.append((doc, start, piece, at))
             yield pd.DataFrame(out, columns=["doc_id", "start", "end"])
+        waiting += comparable(own)
         if waiting:
             yield pd.DataFrame(repeats(waiting), columns=["doc_id", "start", "end"])
 
-    pieces = texts.join(wanted, "id").select("id", "text", "runs").mapInPandas(
-        cut, "hash long, doc_id long, start int, piece binary"
+    # An outer join without a filter, as in without_repeats, so that Spark shuffles the texts once for both.
+    some = F.when(F.col("seeds").isNotNull(), F.col("text")).alias("text")
+    pieces = texts_by_id(docs).join(wanted, F.col("id") == F.col("_id"), "left").select("id", some, "seeds").mapInPandas(
+        cut, "hash long, doc_id long, start int, piece binary, at int"
     )
     dealt = pieces.repartition("hash").sortWithinPartitions("hash", "doc_id", "start")
     return dealt.mapInPandas(compare, "doc_id long, start int, end int")
@@ -152,7 +172,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     should be unique: rows that share one are cut alike.  Only ``doc_id`` and ``text`` are read.
     """
     shared_dir(docs.sparkSession)
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("id")).agg(
+    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(
         F.flatten(F.collect_list(F.array("start", "end"))).alias("spans")
     )
 
@@ -170,9 +190,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows = [one(t, s) for t, s in zip(texts, all_spans)]
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    joined = texts.join(spans, F.col("doc_id").cast("long") == F.col("id"), "left")
-    return joined.select("doc_id", removed("text", "spans").alias("r")).select("doc_id", "r.*")
+    joined = texts_by_id(docs).join(spans, F.col("id") == F.col("_id"), "left")
+    return joined.select(F.col("id").alias("doc_id"), removed("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
