@@ -5,8 +5,9 @@ a seed of their own are left out; the others are put in suffix order, where equa
 
 from __future__ import annotations
 
+import gc
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from fleetcast.session import shared_dir
 LENGTH = 100
 SEED_BYTES = 36
 #: Bytes that are put in suffix order at once, unless strings of one seed are more.
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -51,6 +52,17 @@ def stretches(text: str) -> dict[str, np.ndarray]:
     return {"hash": own, "start": starts, "end": ends, "at": np.where(after - first == 1, order[first], -1)}
 
 
+def uncollected(work: Callable, *args: object) -> object:
+    """Run work that makes many lists but no cycles without the garbage collector, which would double its time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        return work(*args)
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def repeats(strings: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
     """Spans of bytes (document, start, end) covered by strings of ``LENGTH`` bytes that start earlier too.
 
@@ -68,7 +80,7 @@ def repeats(strings: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]
             found.extend((d, s, s + LENGTH) for d, s in equal if (d, s) != first)
 
     first = (0, 0)
-    for at in suffix_array(symbols):
+    for at in uncollected(suffix_array, symbols):
         n = owner[at]
         if n < 0:
             continue
