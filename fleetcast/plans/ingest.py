@@ -4,15 +4,18 @@ quarantine of bad responses and a report of the fields the API sends."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions import day_of, parse_full_timestamp
 from fleetcast.operators.readings import keep_last
-from fleetcast.session import table_path
+from fleetcast.session import run_path, table_path
 from fleetcast.sources.payloads import KEPT_FIELDS, RAW_ITEMS_SCHEMA, body_is_json, exploded_items, typed_items
 from fleetcast.sources.schemas import HISTORY_COLUMNS, MEASURES
+from fleetcast.sources.sinks import path_exists
 from fleetcast.sources.tables import load
 
 WINDOW_AS_OF = "2026-03-01 12:00:00"
@@ -113,13 +116,19 @@ def ingest_cycle(
     """One ingest cycle over all landed payloads.
 
     Returns the merged history (``is_new`` marks appended rows), appends the new
-    rows to the history table and writes new-row counts per sensor."""
+    rows to the history table and writes new-row counts per sensor.  With a
+    ``history_path`` the cycle goes on from what earlier cycles stored there;
+    without one it starts a table of its own."""
     payloads = load(spark, tables_dir, "payloads")
+    history_path = history_path or run_path(spark, "ingested_history")
     history = history_rows(load(spark, tables_dir, "telemetry"))
+    if path_exists(spark, history_path):
+        stored = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+        history = history.unionByName(stored.join(history.select("sensor_id", "ts"), ["sensor_id", "ts"], "left_anti"))
     items = typed_items(payloads, extra=("polled_at",))
     new = merge_cycle(history, items).persist(StorageLevel.MEMORY_AND_DISK)
     cycle = payloads.agg(F.max("poll_id")).first()[0]
-    append_history(spark, new, history_path or table_path(spark, "ingested_history"), f"poll-{cycle}")
+    append_history(spark, new, history_path, f"poll-{cycle}-{uuid.uuid4().hex[:8]}")
     new.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("new_rows")).write.mode("overwrite").parquet(
         report_path or table_path(spark, "ingest_report")
     )

@@ -11,6 +11,7 @@ from fleetcast.plans.calibration import CALIBRATION_AS_OF, current_observation
 from fleetcast.plans.forecast import FORECAST_AS_OF, forecast_48h, publish
 from fleetcast.session import table_path
 from fleetcast.sources.archive import append_snapshot, archive_rows, current_snapshot
+from fleetcast.sources.sinks import replace_sensors, write_version
 from fleetcast.sources.ledger import ledger_arrays
 from fleetcast.operators.ledger import last_error, smoothed
 from fleetcast.sources.tables import load
@@ -36,17 +37,7 @@ def publish_forecast(spark: SparkSession, tables_dir: str, *, path: str | None =
     cur = current_snapshot(_archive(spark, tables_dir)).select(
         "sensor_id", "step", "forecast_ts", "temp_knn", "corrected_temp", "snapshot_ts"
     )
-    path = path or table_path(spark, "published_forecast")
-    (
-        cur.withColumn("sensor", F.col("sensor_id"))
-        .repartition("sensor")
-        .sortWithinPartitions("step")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sensor")
-        .parquet(path)
-    )
-    return spark.read.parquet(path).select(*cur.columns)
+    return replace_sensors(spark, cur, path or table_path(spark, "published_forecast"))
 
 
 DEDUPE_FORECAST_ARCHIVE_SQL = """
@@ -57,7 +48,9 @@ SELECT DISTINCT ON (sensor_id, snapshot_ts, step) * FROM forecast_archive
 def dedupe_forecast_archive(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
     """The archive rewritten with every snapshot step once."""
     rows = archive_rows(_archive(spark, tables_dir))
-    return append_snapshot(spark, rows, path or table_path(spark, "forecast_archive_compacted"))
+    dated = rows.withColumn("snapshot_date", F.to_date("snapshot_ts"))
+    version = write_version(dated, path or table_path(spark, "forecast_archive_compacted"), by="snapshot_date")
+    return spark.read.parquet(version).select(*rows.columns)
 
 
 def export_forecast_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetcast.functions import day_of, epoch_micros, finite_or_null, floor_hour
 from fleetcast.operators.readings import distinct_seq, hourly_mean as hourly_rollup, keep_last, latest_usable, usable
 from fleetcast.session import table_path
 from fleetcast.sources.schemas import MEASURES, TELEMETRY
-from fleetcast.sources.sinks import overwrite_changed_partitions, overwrite_partitions, read_back
+from fleetcast.sources.sinks import overwrite_changed_partitions, read_back, write_version
 from fleetcast.sources.tables import load
 
 HEALTH_AS_OF = "2026-03-01 00:00:00"
@@ -336,10 +336,11 @@ HISTORY_SCHEMA = T.StructType(
 
 def write_history_table(spark: SparkSession, telemetry: DataFrame, path: str) -> DataFrame:
     """Store the deduplicated history partitioned by day, rows in time order
-    per sensor within files; replaces the days written.  Returns the table."""
+    per sensor within files, as a new version of the whole table.  Returns it."""
     h = keep_last(telemetry, ["seq", *MEASURES]).withColumn("day", day_of("ts"))
-    overwrite_partitions(h.select(*HISTORY_SCHEMA.names), path, "day", sort=("sensor_id", "ts"))
-    return read_back(spark, path, HISTORY_SCHEMA)
+    rows = h.select(*HISTORY_SCHEMA.names).repartitionByRange("day", "sensor_id", "ts")
+    version = write_version(rows.sortWithinPartitions("day", "sensor_id", "ts"), path, by="day")
+    return read_back(spark, version, HISTORY_SCHEMA)
 
 
 def write_history(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
@@ -364,4 +365,7 @@ def compact_hourly_history(spark: SparkSession, tables_dir: str, *, path: str |
     path = path or table_path(spark, "hourly_history")
     h = hourly_rollup(_tel(spark, tables_dir)).withColumn("day", day_of("hour_ts"))
     overwrite_changed_partitions(spark, h.select(*HOURLY_HISTORY_SCHEMA.names), path, "day", sort=("sensor_id", "hour_ts"))
-    return read_back(spark, path, HOURLY_HISTORY_SCHEMA)
+    # A day that is no longer in the readings may still be stored; it isn't part of the table.
+    return read_back(spark, path, HOURLY_HISTORY_SCHEMA).join(h.select("day").distinct(), "day", "left_semi").select(
+        *HOURLY_HISTORY_SCHEMA.names
+    )

@@ -32,34 +32,31 @@ def current_snapshot(archive: DataFrame, as_of=None) -> DataFrame:
 
 
 def append_snapshot(spark: SparkSession, forecast: DataFrame, path: str) -> DataFrame:
-    """Append stamped forecast rows to the archive at ``path``.
-
-    Rows are partitioned by snapshot date and snapshot time, and each snapshot
-    partition is overwritten dynamically, so archiving the same snapshot again
-    replaces it instead of adding a copy.  Returns the archived rows of the
-    snapshots written."""
-    stamped = forecast.select(*ARCHIVE_COLUMNS).withColumns(
-        {
-            "snapshot_date": F.to_date("snapshot_ts"),
-            "snapshot_id": F.date_format("snapshot_ts", "yyyyMMdd'T'HHmmss.SSSSSS"),
-        }
-    )
+    """Append stamped forecast rows to the archive at ``path``, partitioned by snapshot date.
+
+    Nothing stored is ever rewritten.  Rows whose ``(sensor_id, snapshot_ts, step)`` the archive has already are left
+    out, so archiving a snapshot again adds nothing, and snapshots of one time can arrive in several writes.  Returns
+    the archive."""
+    new = forecast.select(*ARCHIVE_COLUMNS).withColumn("snapshot_date", F.to_date("snapshot_ts"))
+    if path_exists(spark, path):
+        new = new.join(_stored(spark, path).select("snapshot_date", *KEY), ["snapshot_date", *KEY], "left_anti")
     (
-        stamped.repartition("snapshot_id", "sensor_id")
-        .sortWithinPartitions("sensor_id", "step")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "snapshot_id")
+        new.repartitionByRange("snapshot_date", "sensor_id", "snapshot_ts")
+        .sortWithinPartitions("snapshot_date", "sensor_id", "snapshot_ts", "step")
+        .write.mode("append")
+        .partitionBy("snapshot_date")
         .parquet(path)
     )
     return read_archive(spark, path)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType([*FORECAST_ARCHIVE.fields, T.StructField("snapshot_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive, each step of a snapshot once even if two writers stored it at the same time."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], FORECAST_ARCHIVE)
-    stored = T.StructType(
-        list(FORECAST_ARCHIVE.fields)
-        + [T.StructField("snapshot_date", T.DateType()), T.StructField("snapshot_id", T.StringType())]
-    )
-    return spark.read.schema(stored).parquet(path).select(*ARCHIVE_COLUMNS)
+    return archive_rows(_stored(spark, path).select(*ARCHIVE_COLUMNS))

@@ -25,16 +25,24 @@ FIELD_MAP = {
 # Fields the stored history keeps.
 KEPT_FIELDS = ["TimeStamp", "CurrentTemperature", "Humidity", "Pressure", "BatteryVoltage"]
 
-ITEMS_SCHEMA = (
-    "struct<items: array<struct<TimeStamp: string, "
-    + ", ".join(f"{f}: string" for f in FIELD_MAP)
-    + ">>>"
-)
+ITEM_SCHEMA = "struct<TimeStamp: string, " + ", ".join(f"{f}: string" for f in FIELD_MAP) + ">"
 RAW_ITEMS_SCHEMA = "struct<items: array<string>>"
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one complete JSON value with nothing after it.
+
+    In brackets such a text is a list of one element; a cut-off text is none and a further value a second element."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    element = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    return F.coalesce(element(0).isNotNull() & element(1).isNull(), F.lit(False))
+
+
 def items_column(body: Column | str = "body") -> Column:
-    return F.from_json(F.col(body) if isinstance(body, str) else body, ITEMS_SCHEMA)["items"]
+    """The elements of a body's ``items``, each parsed by itself: one that is no object has only null fields."""
+    b = F.col(body) if isinstance(body, str) else body
+    raw = F.from_json(F.when(is_json(b), b), RAW_ITEMS_SCHEMA)["items"]
+    return F.transform(raw, lambda item: F.from_json(item, ITEM_SCHEMA))
 
 
 def exploded_items(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -61,5 +69,4 @@ def typed_items(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def body_is_json(body: Column | str = "body") -> Column:
     """Whether the text is one complete JSON value."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.get_json_object(b, "$").isNotNull() | (F.trim(b) == "null")
+    return is_json(F.col(body) if isinstance(body, str) else body)

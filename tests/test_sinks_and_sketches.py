@@ -13,6 +13,7 @@ from fleetcast.plans import calibration as C
 from fleetcast.plans import publish as P
 from fleetcast.plans import readings as R
 from fleetcast.plans import stations as S
+from fleetcast.sources.sinks import current_version
 from tests import brute
 from tests.compare import assert_same, duck
 
@@ -26,7 +27,7 @@ def test_write_history_round_trip_and_rewrite(spark, root, tmp_path):
     assert (pd.to_datetime(first.ts).dt.date == first.day).all()
     again = R.write_history(spark, d, path=path).toPandas()
     assert len(again) == len(first)
-    files = spark.read.parquet(path).withColumn("f", F.input_file_name()).toPandas()
+    files = spark.read.parquet(current_version(spark, path)).withColumn("f", F.input_file_name()).toPandas()
     for _, g in files.groupby(["f", "sensor_id"]):
         assert g.ts.is_monotonic_increasing
 
@@ -67,7 +68,7 @@ def test_publish_replaces_only_affected_sensors(spark, root, tmp_path):
     df = spark.createDataFrame(rows, "sensor_id string, step int, temp double")
     publish(df, path, "2026-03-01 00:00:00")
     publish(spark.createDataFrame([("a", 0, 2.0)], df.schema), path, "2026-03-01 01:00:00")
-    got = spark.read.parquet(path).toPandas()
+    got = spark.read.parquet(current_version(spark, path)).toPandas()
     assert sorted(got[got.sensor_id == "a"].temp) == [2.0]
     assert len(got[got.sensor_id == "b"]) == 3
 
