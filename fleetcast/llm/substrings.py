@@ -22,6 +22,8 @@ from fleetcast.session import shared_dir
 
 LENGTH = 100
 SEED_BYTES = 36
+#: Two pieces are compared if they agree on all but so many bytes of what a long string needs.
+STEP = 8
 #: Bytes that are put in suffix order at once, unless strings of one seed are more.
 CHUNK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
@@ -29,12 +31,12 @@ _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def stretches(text: str) -> dict[str, np.ndarray]:
-    """Runs of starts whose strings have one smallest seed: its ``hash``, the first and last start and where the seed
-    is ``at``, or -1 if the text has it more than once."""
+    """Runs of starts whose strings have one smallest seed: its ``hash``, the first and last start, a place where the
+    seed is (``at``) and how often the text has it (``count``)."""
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
     n = len(data) - LENGTH + 1
     if n < 1:
-        return {"hash": np.zeros(0, np.uint64)} | dict.fromkeys(("start", "end", "at"), np.zeros(0, np.int64))
+        return {"hash": np.zeros(0, np.uint64)} | dict.fromkeys(("start", "end", "at", "count"), np.zeros(0, np.int64))
     powers, back = np.full(len(data), _BASE, np.uint64), np.full(len(data), pow(_BASE, -1, 2**64), np.uint64)
     powers[0] = back[0] = 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * np.cumprod(powers))))
@@ -49,7 +51,7 @@ def stretches(text: str) -> dict[str, np.ndarray]:
     ends = np.append(starts[1:], n) - 1
     own, order = least[starts], np.argsort(seeds)
     first, after = (np.searchsorted(seeds, own, side, sorter=order) for side in ("left", "right"))
-    return {"hash": own, "start": starts, "end": ends, "at": np.where(after - first == 1, order[first], -1)}
+    return {"hash": own, "start": starts, "end": ends, "at": order[first], "count": after - first}
 
 
 def uncollected(work: Callable, *args: object) -> object:
@@ -102,15 +104,23 @@ def repeats(strings: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]
 def comparable(pieces: list[tuple[int, int, bytes, int]]) -> list[tuple[int, int, bytes]]:
     """The different pieces of one seed that could share a string of ``LENGTH`` bytes.
 
-    Such a string reaches far enough beyond the seed on one side at least, so two pieces that share one agree there.
-    Where a seed recurs in a text, all pieces stay.
+    Such a string has ``LENGTH - SEED_BYTES`` bytes beyond the seed, some before and some after it.  In steps of
+    ``STEP`` bytes before, two places that share one agree on the seed's surroundings for one step at least.  Where a
+    piece is full of its seed, all pieces stay.
     """
-    if any(at < 0 for *_, at in pieces):
-        return [p[:3] for p in pieces]
-    reach = (LENGTH - SEED_BYTES) // 2
-    sides = [(b"<" + p[max(at - reach, 0) : at], b">" + p[at + SEED_BYTES :][:reach]) for *_, p, at in pieces]
-    seen = Counter(side for both in sides for side in both if len(side) > reach)
-    return [p[:3] for p, both in zip(pieces, sides) if any(seen[side] > 1 for side in both)]
+    around = []
+    for *_, piece, at in pieces:
+        seed, own = piece[at : at + SEED_BYTES], []
+        while at >= 0:
+            first, last = max(0, at + LENGTH - STEP - len(piece)), min(at, LENGTH - SEED_BYTES - 1)
+            steps = range(-(-first // STEP) * STEP, last + 1, STEP)
+            own += [(before, piece[at - before : at - before + LENGTH - STEP]) for before in steps]
+            if len(own) > LENGTH * STEP:
+                return [p[:3] for p in pieces]
+            at = piece.find(seed, at + 1)
+        around.append(own)
+    seen = Counter(side for own in around for side in own)
+    return [p[:3] for p, own in zip(pieces, around) if any(seen[side] > 1 for side in own)]
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def sample(text: str) -> dict[str, np.ndarray]:
         """Seeds of a text; one that recurs is listed twice, since strings around it can be equal."""
         runs = stretches(text)
-        return {"hash": np.concatenate((runs["hash"], runs["hash"][runs["at"] < 0]))}
+        return {"hash": np.concatenate((runs["hash"], runs["hash"][runs["count"] > 1]))}
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         many = rows[rows["hash"].duplicated(keep=False)].drop_duplicates()
@@ -141,8 +151,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for doc, text, seeds in batch.dropna().itertuples(index=False):
                 data, runs = text.encode("utf-8"), stretches(text)
                 some = np.isin(runs["hash"].view(np.int64), seeds)
-                for seed, start, end, at in zip(*(runs[c][some].astype(np.int64).tolist() for c in runs)):
-                    out.append((seed, doc, start, data[start : end + LENGTH], at - start if at >= 0 else -1))
+                for seed, start, end, at, _ in zip(*((runs[c][some].view(np.int64) if c == "hash" else runs[c][some]).tolist() for c in runs)):
+                    piece = data[start : end + LENGTH]
+                    out.append((seed, doc, start, piece, piece.find(data[at : at + SEED_BYTES])))
             yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "piece", "at"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
