@@ -206,5 +206,27 @@ def test_repeated_passages_are_found_and_cut(docs, texts):
     assert len(left[4]["text"].split()) <= len(texts[4][1].split()) - 70
 
 
+def spans_found(spark, rows):
+    """Spans of words that are passages of each document, by document and source."""
+    found = collections.defaultdict(list)
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"], r["source_id"]].append((r["start_word"], r["end_word"]))
+    return found
+
+
+def test_passages_go_on_behind_long_differences(spark):
+    r = random.Random(11)
+    some = lambda n: [f"v{r.randrange(10**6)}" for _ in range(n)]
+    rows, wanted = [], []
+    for n, (left, apart, right, parts) in enumerate([
+        (40, 15, 60, [(0, 115)]), (60, 15, 60, [(0, 135)]), (60, 24, 60, [(0, 144)]), (30, 24, 52, [(54, 106)]),
+        (52, 22, 14, [(0, 52)]),
+    ]):
+        a, b = some(left), some(right)
+        rows += [(2 * n, " ".join(a + some(apart) + b)), (2 * n + 1, " ".join(a + some(apart) + b))]
+        wanted.append(((2 * n + 1, 2 * n), parts))
+    assert dict(spans_found(spark, rows)) == dict(wanted)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert bpe.tokenizer_path("/some/folder") == os.path.join("/some/folder", bpe.VOCABULARY_FILE)
