@@ -228,5 +228,16 @@ def test_passages_go_on_behind_long_differences(spark):
     assert dict(spans_found(spark, rows)) == dict(wanted)
 
 
+def test_exact_passages_are_found_whose_parts_occur_elsewhere(spark):
+    r = random.Random(12)
+    some = lambda n: [f"u{r.randrange(10**6)}" for _ in range(n)]
+    whole = some(60)
+    texts = [whole[:30] + some(40), some(30) + whole[30:], some(9) + whole + some(20), some(30) + whole]
+    assert (30, 90) in spans_found(spark, [(i + 1, " ".join(t)) for i, t in enumerate(texts)])[4, 3]
+    apart = [some(9) + whole[i : i + 12] + some(40) for i in range(0, 49, 4) for _ in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*apart, *texts[2:]])]
+    assert (30, 90) in spans_found(spark, rows)[len(rows) - 1, len(rows) - 2]
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert bpe.tokenizer_path("/some/folder") == os.path.join("/some/folder", bpe.VOCABULARY_FILE)
