@@ -24,8 +24,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Characters at which Python splits a text but which aren't white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Pieces of text whose ids a worker remembers; it starts anew when they are so many.
-REMEMBERED = 1_000_000
+#: Bytes of text and ids that a worker remembers, with what Python needs for each; it starts anew when they are so many.
+REMEMBERED, OVERHEAD = 48 << 20, 150
 
 
 def byte_characters() -> list[str]:
@@ -43,6 +43,7 @@ class WordBpe(dict):
 
     def __init__(self, spec: dict) -> None:
         super().__init__()
+        self.remembered = 0
         self.spec, model = spec, spec["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"]
         self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(model["merges"])}
@@ -89,8 +90,10 @@ class WordBpe(dict):
         """Packed ids of text without white space, remembered."""
         words = self.words.findall(chunk)
         ids = np.array(self.word(chunk), "<u4").tobytes() if words == [chunk] else b"".join(self[w] for w in words)
-        if len(self) >= REMEMBERED:
+        self.remembered += 2 * len(chunk) + len(ids) + OVERHEAD
+        if self.remembered > REMEMBERED:
             self.clear()
+            self.remembered = 0
         self[chunk] = ids
         return ids
 
@@ -122,27 +125,20 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.shared = spark.sparkContext.broadcast(WordBpe.load(path))
 
-    def encode(self, text: Column) -> Column:
-        """Ids as packed little-endian unsigned 32-bit integers; a null text has none."""
-        shared = self.shared
-
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+    def both_ways(self, text: Column) -> Column:
+        """A text's ``ids`` as packed little-endian unsigned 32-bit integers, and ``decoded``, the text that they stand for.
 
-        return encoded(F.coalesce(text, F.lit("")))
-
-    def decode(self, ids: Column) -> Column:
-        """The text that packed ids stand for."""
+        A null text has no ids.  One function does both, so that a task has one worker with one vocabulary."""
         shared = self.shared
 
-        @F.pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for packed in batches:
-                yield pd.Series([shared.value.decode(np.frombuffer(p, "<u4")) for p in packed], dtype=object)
+        @F.pandas_udf("ids binary, decoded string")
+        def converted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                ids = [shared.value.encode(t) for t in texts]
+                decoded = [shared.value.decode(np.frombuffer(i, "<u4")) for i in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
-        return decoded(ids)
+        return converted(F.coalesce(text, F.lit("")))
 
 
 def tokenize_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -153,8 +149,7 @@ def tokenize_documents(docs: DataFrame, path: str) -> DataFrame:
     ``doc_id`` and ``text`` are read.
     """
     bpe = Tokenizer(docs.sparkSession, path)
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+    return docs.select("doc_id", bpe.both_ways(F.col("text")).alias("both")).select("doc_id", "both.*")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
