@@ -90,8 +90,8 @@ FROM ks k LEFT JOIN sites s USING (sensor_id)
 
 SENSOR_STATION_PAIRS_SQL = TYPED_FEED_CTE + """
 , once AS (SELECT DISTINCT ON (seq) * FROM telemetry),
-r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY seq DESC) rn FROM once)
-      WHERE rn = 1 AND temp IS NOT NULL AND NOT isnan(temp)),
+r AS (SELECT *, min(received_at) OVER (PARTITION BY sensor_id, ts ORDER BY seq DESC
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM once),
 p AS (SELECT s.sensor_id, o.obs_ts, o.temp AS station_temp, o.first_fetched_at
       FROM obs o JOIN sites s ON s.station_id = o.station_id WHERE o.temp IS NOT NULL),
 m AS (
@@ -99,6 +99,8 @@ m AS (
          arg_min(r.ts, (abs(date_diff('microsecond', p.obs_ts, r.ts)), r.ts)) AS local_ts,
          arg_min(r.temp, (abs(date_diff('microsecond', p.obs_ts, r.ts)), r.ts)) AS local_temp
   FROM p JOIN r ON r.sensor_id = p.sensor_id AND r.received_at <= p.first_fetched_at
+               AND (r.until IS NULL OR p.first_fetched_at < r.until)
+  WHERE r.temp IS NOT NULL AND NOT isnan(r.temp)
   GROUP BY 1, 2, 3)
 SELECT sensor_id, obs_ts, station_temp, local_ts, local_temp,
        round_even((local_temp - station_temp) * 100, 0) / 100 AS error

@@ -7,6 +7,7 @@ from fleetcast.plans import backtest as B
 from fleetcast.plans import calibration as C
 from fleetcast.plans import forecast as FC
 from fleetcast.sources.tables import load
+from fleetcast.streaming.forecast import read_published
 from tests import brute
 
 
@@ -45,7 +46,7 @@ def test_forecast_48h(spark, root, which, tmp_path):
     assert (m.temp_knn_e - m.temp_knn_g).abs().max() < 1e-9
     assert (m.corrected_temp_e - m.corrected_temp_g).abs().max() < 1e-9
     assert (m.forecast_ts_e == m.forecast_ts_g).all()
-    published = spark.read.parquet(str(tmp_path / "pub")).toPandas()
+    published = read_published(spark, str(tmp_path / "pub")).toPandas()
     assert len(published) == len(got)
 
 
