@@ -98,5 +98,14 @@ def latest_usable(readings: DataFrame, columns: Sequence[str] = ("temp",)) -> Da
     ).select("sensor_id", "ts", *[F.col("_r")[c].alias(c) for c in columns])
 
 
+def latest_poll_wins(items: DataFrame) -> DataFrame:
+    """Of payload items with one ``(sensor_id, ts)``, the one of the latest poll, then of the larger poll id, then the later
+    in its list, even if its temperature is null: ``sensor_id, ts`` and the measures."""
+    win = items.groupBy("sensor_id", "ts").agg(
+        F.max_by(F.struct(*MEASURES), F.struct("polled_at", "poll_id", "pos")).alias("_v")
+    )
+    return win.select("sensor_id", "ts", *[F.col(f"_v.{m}").alias(m) for m in MEASURES])
+
+
 def with_day(df: DataFrame, ts: str = "ts", name: str = "day") -> DataFrame:
     return df.withColumn(name, day_of(ts))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions import day_of, parse_full_timestamp
-from fleetcast.operators.readings import keep_last
+from fleetcast.operators.readings import keep_last, latest_poll_wins
 from fleetcast.session import run_path, table_path
 from fleetcast.sources.payloads import KEPT_FIELDS, RAW_ITEMS_SCHEMA, body_is_json, exploded_items, typed_items
 from fleetcast.sources.schemas import HISTORY_COLUMNS, MEASURES
@@ -90,10 +90,7 @@ def merge_cycle(history: DataFrame, items: DataFrame) -> DataFrame:
     then the later list position wins."""
     hwm = history.groupBy("sensor_id").agg(F.max("ts").alias("hwm"))
     new = items.join(hwm, "sensor_id", "left").filter(F.col("hwm").isNull() | (F.col("ts") > F.col("hwm")))
-    win = new.groupBy("sensor_id", "ts").agg(
-        F.max_by(F.struct(*MEASURES), F.struct("polled_at", "poll_id", "pos")).alias("_v")
-    )
-    return win.select("sensor_id", "ts", *[F.col(f"_v.{m}").alias(m) for m in MEASURES])
+    return latest_poll_wins(new)
 
 
 def append_history(spark: SparkSession, new: DataFrame, path: str, cycle: str) -> None:

@@ -24,6 +24,7 @@ from fleetcast.sources.tables import load
 
 HEALTH_AS_OF = "2026-03-01 00:00:00"
 MIN_FORECAST_HOURS = 5
+GAP_MINUTES = 15
 
 # Reference SQL (DuckDB) shared prefix: the deduplicated readings.
 READINGS_CTE = """
@@ -150,7 +151,7 @@ FROM l WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 15 MINUTE
 """
 
 
-def reading_gaps(spark: SparkSession, tables_dir: str, *, threshold_minutes: float = 15) -> DataFrame:
+def gaps_between(readings: DataFrame, threshold_minutes: float = GAP_MINUTES) -> DataFrame:
     """Consecutive readings of a sensor further apart than the threshold.
 
     Times are bucketed by the threshold's width: two readings in one bucket are
@@ -160,8 +161,7 @@ def reading_gaps(spark: SparkSession, tables_dir: str, *, threshold_minutes: flo
     and the steps between days from per-day first and last times, so no task
     holds more than a day's buckets or a sensor's days."""
     width = int(threshold_minutes * 60_000_000)
-    t = _tel(spark, tables_dir).select("sensor_id", "ts")
-    t = t.withColumn("bucket", F.floor(epoch_micros("ts") / F.lit(width)))
+    t = readings.select("sensor_id", "ts").withColumn("bucket", F.floor(epoch_micros("ts") / F.lit(width)))
     b = t.groupBy("sensor_id", "bucket").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     b = b.withColumn("day", day_of("first_ts"))
     wb = Window.partitionBy("sensor_id", "day").orderBy("bucket")
@@ -174,6 +174,11 @@ def reading_gaps(spark: SparkSession, tables_dir: str, *, threshold_minutes: flo
     return pairs.filter(F.col("gap_minutes") > threshold_minutes)
 
 
+def reading_gaps(spark: SparkSession, tables_dir: str, *, threshold_minutes: float = GAP_MINUTES) -> DataFrame:
+    """Holes in each sensor's history: consecutive readings further apart than the threshold."""
+    return gaps_between(_tel(spark, tables_dir), threshold_minutes)
+
+
 LATE_ARRIVAL_REPORT_SQL = """
 WITH once AS (SELECT DISTINCT ON (seq) * FROM telemetry)
 SELECT sensor_id, CAST(ts AS DATE) AS day, count(*) AS rows,

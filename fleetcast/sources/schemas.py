@@ -85,7 +85,9 @@ FORECAST_ARCHIVE = T.StructType(
 BY_NAME = {
     "telemetry": TELEMETRY,
     "payloads": PAYLOADS,
+    "live_payloads": PAYLOADS,
     "station_feed": STATION_FEED,
+    "live_feed": STATION_FEED,
     "sites": SITES,
     "ledger_files": LEDGER_FILES,
     "forecast_archive": FORECAST_ARCHIVE,
