@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from fleetcast.functions import day_of, epoch_micros
 from fleetcast.operators.readings import latest_poll_wins
-from fleetcast.plans.hourly_table import path_for
 from fleetcast.plans.ingest import history_rows
 from fleetcast.plans.readings import GAP_MINUTES, gaps_between
+from fleetcast.session import path_for
 from fleetcast.sources.payloads import typed_items
 from fleetcast.sources.schemas import HISTORY_COLUMNS, MEASURES
 from fleetcast.sources.tables import load

@@ -11,7 +11,7 @@ from fleetcast.functions import floor_minute, round2
 from fleetcast.operators.asof import nearest_reading
 from fleetcast.operators.ledger import RETAINED, append_entry, last_error, smoothed
 from fleetcast.session import table_path
-from fleetcast.sources.ledger import ledger_arrays, save_ledgers
+from fleetcast.sources.ledger import ledger_arrays, read_ledgers, save_ledgers
 from fleetcast.sources.station_feed import LOCAL_TZ, newest_poll, type_feed
 from fleetcast.sources.tables import load
 
@@ -102,16 +102,14 @@ def run_calibration(
 ) -> DataFrame:
     """Calibrate every site and store the updated ledgers.
 
-    Ledgers are read from ``ledger_source`` (a folder written by this job) when
-    given, else from the ``ledger_files`` table; they are written to
-    ``ledger_store`` (default: the session's ``ledgers`` table).  A second run
-    over the stored ledgers appends nothing.
-    """
-    ledgers = (
-        spark.read.parquet(ledger_source).select("sensor_id", "saved_at", "body")
-        if ledger_source
-        else load(spark, tables_dir, "ledger_files")
-    )
+    With a ``ledger_store``, the cycle goes on from the ledgers that earlier cycles stored there, and stores its own in it;
+    sensors without one start from the ``ledger_files`` table.  Otherwise all start from that table, and the ledgers go to
+    the session's ``ledgers`` table.  ``ledger_source`` names another store to start from.  A second run over the stored
+    ledgers appends nothing."""
+    ledgers = load(spark, tables_dir, "ledger_files")
+    if ledger_source or ledger_store:
+        stored = read_ledgers(spark, ledger_source or ledger_store)
+        ledgers = stored.unionByName(ledgers.join(stored.select("sensor_id"), "sensor_id", "left_anti"), allowMissingColumns=True)
     result = calibrate(
         load(spark, tables_dir, "sites"),
         load(spark, tables_dir, "station_feed"),
@@ -133,31 +131,28 @@ def select_station(spark: SparkSession, tables_dir: str, *, as_of=CALIBRATION_AS
     return current_observation(load(spark, tables_dir, "sites"), load(spark, tables_dir, "station_feed"), as_of)
 
 
-def station_pairs(sites: DataFrame, feed: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Every station observation with a temperature, matched to the configured
-    sensor's nearest reading among those received by the observation's first
-    download.  ``sensor_id, obs_ts, station_temp, local_ts, local_temp, error``."""
+def matched_observations(sites: DataFrame, feed: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Every observation with a temperature of a station in ``sites`` (``sensor_id, station_id``), matched to the sensor's
+    nearest reading among those known at the observation's first download.
+    ``sensor_id, station_id, obs_ts, station_temp, local_ts, local_temp, error``."""
     from fleetcast.plans.stations import observations
 
     obs = observations(type_feed(feed)).filter(F.col("temp").isNotNull())
-    s = sites.select("sensor_id", F.col("station_id").alias("_sid"))
-    probes = obs.join(s, obs["station_id"] == s["_sid"]).select(
-        "sensor_id", "obs_ts", F.col("temp").alias("station_temp"), "first_fetched_at"
-    )
-    near = nearest_reading(
-        probes, telemetry, keys=["sensor_id", "obs_ts"], time_col="obs_ts", bound="first_fetched_at"
+    probes = obs.join(sites.select("sensor_id", "station_id"), "station_id").select(
+        "sensor_id", "station_id", "obs_ts", F.col("temp").alias("station_temp"), "first_fetched_at"
     )
-    j = probes.join(near, ["sensor_id", "obs_ts"])
-    return j.select(
-        "sensor_id",
-        "obs_ts",
-        "station_temp",
-        "local_ts",
-        "local_temp",
-        round2(F.col("local_temp") - F.col("station_temp")).alias("error"),
+    keys = ["sensor_id", "station_id", "obs_ts"]
+    near = nearest_reading(probes, telemetry, keys=keys, time_col="obs_ts", bound="first_fetched_at")
+    return probes.join(near, keys).select(
+        *keys, "station_temp", "local_ts", "local_temp", round2(F.col("local_temp") - F.col("station_temp")).alias("error")
     )
 
 
+def station_pairs(sites: DataFrame, feed: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """The observations of every site's configured station, matched to its sensor."""
+    return matched_observations(sites, feed, telemetry).drop("station_id")
+
+
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_pairs(
         load(spark, tables_dir, "sites"), load(spark, tables_dir, "station_feed"), load(spark, tables_dir, "telemetry")

@@ -6,8 +6,6 @@ readings touch their own hour."""
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from fleetcast.functions import day_of, floor_hour
 from fleetcast.operators.readings import hourly_mean
 from fleetcast.plans.calibration import run_calibration, ts_lit
 from fleetcast.plans.forecast import HORIZON, K, forecast_frame
-from fleetcast.session import table_path
+from fleetcast.session import path_for
 from fleetcast.sources.schemas import MEASURES
 from fleetcast.sources.tables import load
 from fleetcast.sources.versions import Change, StoredTable, Version
@@ -37,11 +35,6 @@ HOURS = T.StructType(
 )
 
 
-def path_for(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where a table lives that is derived from the tables in a folder: each folder has its own."""
-    return table_path(spark, f"{name}/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}")
-
-
 def hourly_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, HOURS, by="day", order=("sensor_id", "hour_ts"))
 

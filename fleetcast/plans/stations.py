@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcast.functions.timecols import micros_between
 from fleetcast.operators.geo_knn import nearest_stations
-from fleetcast.session import table_path
-from fleetcast.sources.schemas import SITES
+from fleetcast.plans.station_sql import TYPED_FEED_CTE
+from fleetcast.session import path_for, table_path
+from fleetcast.sources.schemas import SITES, STATION_FEED
 from fleetcast.sources.station_feed import newest_poll, type_feed
 from fleetcast.sources.tables import load
+from fleetcast.sources.versions import Change, StoredTable
 
 STATIONS_LISTED = 5
 
@@ -84,6 +87,53 @@ def stale_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_observations(typed: DataFrame, min_span_hours: float) -> DataFrame:
+    """Observations that at least two polls carried whose downloads lie ``min_span_hours`` or more apart, with the first
+    poll to carry them."""
+    t = typed.filter(F.col("station_id").isNotNull() & F.col("obs_ts").isNotNull())
+    seen = t.groupBy("station_id", "obs_ts").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count_distinct("poll_id").alias("polls"),
+        F.min("poll_id").alias("first_poll_id"),
+    ).withColumn("span_hours", micros_between("last_seen", "first_seen") / F.lit(3_600_000_000.0))
+    return seen.filter((F.col("polls") >= 2) & (F.col("span_hours") >= min_span_hours))
+
+
+def without_repeats(feed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The feed without the records that repeat one of these observations after the first poll that carried it."""
+    found = type_feed(feed.withColumn("record", F.struct(*feed.columns)), keep=("record",))
+    first = repeated.select("station_id", "obs_ts", "first_poll_id")
+    kept = found.join(first, ["station_id", "obs_ts"], "left").filter(F.col("first_poll_id").isNull() | (F.col("poll_id") == F.col("first_poll_id")))
+    return kept.select("record.*")
+
+
+CLEANED_FEED = T.StructType([*STATION_FEED.fields, T.StructField("day", T.DateType())])
+
+
+def cleaned_feed(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, CLEANED_FEED, by="day", order=("poll_id", "pos"))
+
+
+STATION_GAP_FILL_SQL = TYPED_FEED_CTE + """
+SELECT station_id, obs_ts, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+       date_diff('microsecond', min(fetched_at), max(fetched_at)) / 3600000000.0 AS span_hours, count(DISTINCT poll_id) AS polls
+FROM feed WHERE station_id IS NOT NULL AND obs_ts IS NOT NULL GROUP BY 1, 2
+HAVING count(DISTINCT poll_id) >= 2 AND max(fetched_at) - min(fetched_at) >= INTERVAL 24 HOUR
+"""
+
+
+def station_gap_fill(spark: SparkSession, tables_dir: str, *, min_span_hours: float = 24, path: str | None = None) -> DataFrame:
+    """Observations that a station kept repeating for ``min_span_hours`` or more, and when.
+
+    The feed without these repeats is stored at ``path``, split by day; a run over it finds nothing more."""
+    feed = _feed(spark, tables_dir)
+    repeated = repeated_observations(type_feed(feed), min_span_hours)
+    rows = without_repeats(feed, repeated).withColumn("day", F.to_date("fetched_at"))
+    cleaned_feed(spark, path or path_for(spark, tables_dir, "cleaned_feed")).update(lambda base: Change(rows, base.parts))
+    return repeated.select("station_id", "obs_ts", "first_seen", "last_seen", "span_hours", "polls")
+
+
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily temperature statistics per station from its deduplicated observations."""
     o = observations(type_feed(_feed(spark, tables_dir))).withColumn("day", F.to_date("obs_ts"))

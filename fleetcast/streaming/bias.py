@@ -5,9 +5,11 @@ A micro-batch may hold several polls.  Each poll yields at most one candidate
 entry per site (its observation matched to the nearest reading taken by the
 poll's last download); the candidates of a site are folded into its ledger in
 poll order with the ``aggregate`` higher-order function, applying the minute
-check and the 15-entry limit at every step.  The ledger is the stream's state:
-one version per site and micro-batch, read back from earlier batches only, so
-a replayed batch gives the same ledger.
+check and the 15-entry limit at every step.  The ledgers of all sites, with the
+newest poll applied to them, are the stream's state.  Each micro-batch writes all
+of it and reads what the batch before it wrote, so a replayed batch gives the same
+ledgers.  Polls come in order of their ids: one that isn't newer than the state
+has been applied already, and changes nothing when it is delivered again.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from fleetcast.plans.calibration import ENTRY_TYPE, site_tz
 from fleetcast.sources.ledger import ledger_arrays, save_ledgers
 from fleetcast.sources.schemas import STATION_FEED
 from fleetcast.sources.station_feed import type_feed
-from fleetcast.streaming.common import file_stream, newest_version, read_batches, start, write_batch
+from fleetcast.streaming.common import file_stream, read_batches, start, write_batch
 
 STATE = T.StructType(
     [
@@ -42,6 +44,7 @@ STATE = T.StructType(
             ),
         ),
         T.StructField("updates", T.LongType()),
+        T.StructField("last_poll", T.LongType()),
     ]
 )
 
@@ -75,10 +78,10 @@ def poll_candidates(sites: DataFrame, records: DataFrame, telemetry: DataFrame)
 
 
 def fold_candidates(state: DataFrame, cands: DataFrame, retained: int = RETAINED) -> DataFrame:
-    """New ``sensor_id, entries, updates`` after appending each site's
-    candidates in poll order."""
+    """``sensor_id, entries, updates`` of every site after appending its
+    candidates in poll order; sites without any stay as they are."""
     per = cands.groupBy("sensor_id").agg(F.array_sort(F.collect_list(F.struct("poll_id", "entry"))).alias("_c"))
-    j = per.join(state, "sensor_id", "left")
+    j = state.join(per, "sensor_id", "left").withColumn("_c", F.coalesce("_c", F.array().cast(per.schema["_c"].dataType)))
     empty = F.array().cast(f"array<{ENTRY_TYPE}>")
     init = F.struct(F.coalesce(F.col("entries"), empty).alias("l"), F.coalesce(F.col("updates"), F.lit(0)).cast("long").alias("u"))
 
@@ -96,28 +99,37 @@ def fold_candidates(state: DataFrame, cands: DataFrame, retained: int = RETAINED
 class BiasStream:
     def __init__(self, spark: SparkSession, sites: DataFrame, telemetry: DataFrame, ledger_files: DataFrame, out: str):
         self.spark, self.sites, self.telemetry, self.out = spark, sites, telemetry, out
-        self.initial = ledger_arrays(ledger_files).select("sensor_id", "entries", F.lit(0).cast("long").alias("updates"))
+        ledgers = ledger_arrays(ledger_files).select("sensor_id", "entries")
+        self.initial = sites.select("sensor_id").join(ledgers, "sensor_id", "left").withColumns(
+            {"updates": F.lit(0).cast("long"), "last_poll": F.lit(None).cast("long")}
+        )
 
     def state_before(self, batch_id: int) -> DataFrame:
-        later = newest_version(read_batches(self.spark, f"{self.out}/state", STATE, before=batch_id), ["sensor_id"])
-        init = self.initial.join(later.select("sensor_id"), "sensor_id", "left_anti")
-        return init.unionByName(later)
+        """The state that the last batch before ``batch_id`` wrote; before the first one, the ledgers to start from."""
+        written = read_batches(self.spark, f"{self.out}/state", STATE, before=batch_id)
+        last = written.agg(F.max("batch")).first()[0]
+        return self.initial if last is None else written.filter(F.col("batch") == last).drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cands = poll_candidates(self.sites, batch, self.telemetry)
-        new = fold_candidates(self.state_before(batch_id), cands).persist()
+        state = self.state_before(batch_id)
+        applied = state.agg(F.max("last_poll")).first()[0]
+        fresh = batch if applied is None else batch.filter(F.col("poll_id") > applied)
+        newest, as_of = fresh.agg(F.max("poll_id"), F.max("fetched_at")).first()
+        new = fold_candidates(state, poll_candidates(self.sites, fresh, self.telemetry)) if newest is not None else state
+        new = new.withColumn("last_poll", F.lit(applied if newest is None else newest).cast("long")).persist()
         write_batch(new, f"{self.out}/state", batch_id)
         write_batch(self.bias(new), f"{self.out}/bias", batch_id)
-        save_ledgers(new.select("sensor_id", "entries"), f"{self.out}/ledgers", batch.agg(F.max("fetched_at")).first()[0])
+        if newest is not None:
+            save_ledgers(new.select("sensor_id", "entries"), f"{self.out}/ledgers", as_of)
         new.unpersist()
 
     @staticmethod
     def bias(state: DataFrame) -> DataFrame:
         return state.select(
             "sensor_id",
-            smoothed(F.col("entries.error")).alias("bias"),
+            F.coalesce(smoothed(F.col("entries.error")), F.lit(0.0)).alias("bias"),
             last_error(F.col("entries")).alias("last_error"),
-            F.size("entries").cast("int").alias("entries"),
+            F.coalesce(F.size("entries"), F.lit(0)).cast("int").alias("entries"),
             "updates",
         )
 
@@ -127,14 +139,7 @@ class BiasStream:
 
     def result(self) -> DataFrame:
         """One row per site from its final ledger."""
-        final = self.state_before(1 << 62)
-        return self.sites.select("sensor_id").join(self.bias(final), "sensor_id", "left").select(
-            "sensor_id",
-            F.coalesce("bias", F.lit(0.0)).alias("bias"),
-            F.coalesce("last_error", F.lit(0.0)).alias("last_error"),
-            F.coalesce("entries", F.lit(0)).cast("int").alias("entries"),
-            F.coalesce("updates", F.lit(0)).cast("long").alias("updates"),
-        )
+        return self.bias(self.state_before(1 << 62))
 
 
 TRIGGER = {"processingTime": "15 minutes"}

@@ -3,7 +3,7 @@
 These streams must replace or merge values rather than add them: a resent
 reading replaces the earlier one of its time, a station observation keeps its
 first record.  Spark's streaming aggregates cannot retract a value, so each key
-keeps a small state (one hour's readings, one sensor's newest reading, one
+keeps a small state (an hour's or a day's readings of a sensor, one
 observation's first record and poll ids) in the checkpointed state store, and
 every update emits the key's current row.  All updates are order-insensitive,
 so the result does not depend on how arrivals are grouped into micro-batches.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetcast.functions import finite_or_null, floor_hour
+from fleetcast.functions import day_of, finite_or_null, floor_hour
+from fleetcast.operators.readings import latest_usable
 from fleetcast.sources.schemas import MEASURES, STATION_FEED, TELEMETRY
 from fleetcast.sources.station_feed import type_feed
 from fleetcast.streaming.common import file_stream, newest_version, read_batches, start, write_batch
@@ -36,8 +37,8 @@ HOURLY = T.StructType(
 STATUS = T.StructType(
     [
         T.StructField("sensor_id", T.StringType()),
+        T.StructField("day", T.DateType()),
         T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("seq", T.LongType()),
         T.StructField("temp", T.DoubleType()),
         T.StructField("humidity", T.DoubleType()),
     ]
@@ -65,15 +66,21 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
 
 
-def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the hour's readings as {ts micros: [seq, temp, humidity, pressure, battery]}."""
+def _newest_by_time(batches: Iterator[pd.DataFrame], state: GroupState, columns: list[str]) -> dict[str, list]:
+    """The key's readings as {ts micros: [seq, *columns]}, each time's with the largest seq, kept in the state."""
     readings = json.loads(state.get[0]) if state.exists else {}
     for pdf in batches:
-        for ts, seq, *vals in zip(_micros(pdf["ts"]), pdf["seq"], *[pdf[m] for m in MEASURES]):
+        for ts, seq, *vals in zip(_micros(pdf["ts"]), pdf["seq"], *[pdf[c] for c in columns]):
             k = str(int(ts))
             if k not in readings or int(seq) > readings[k][0]:
                 readings[k] = [int(seq), *[_none(v) for v in vals]]
     state.update((json.dumps(readings),))
+    return readings
+
+
+def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The hour's means."""
+    readings = _newest_by_time(batches, state, MEASURES)
     cols = list(zip(*[r[1:] for r in readings.values()]))
     means = [float(np.mean([v for v in c if v is not None])) if any(v is not None for v in c) else None for c in cols]
     n = sum(1 for r in readings.values() if r[1] is not None)
@@ -81,17 +88,11 @@ def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def _update_status(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the sensor's newest usable reading as [ts micros, seq, temp, humidity]."""
-    cur = json.loads(state.get[0]) if state.exists else None
-    for pdf in batches:
-        for ts, seq, temp, hum in zip(_micros(pdf["ts"]), pdf["seq"], pdf["temp"], pdf["humidity"]):
-            cand = [int(ts), int(seq), float(temp), _none(hum)]
-            if cur is None or (cand[0], cand[1]) > (cur[0], cur[1]):
-                cur = cand
-    state.update((json.dumps(cur),))
-    yield pd.DataFrame(
-        [[key[0], pd.Timestamp(cur[0], unit="us"), cur[1], cur[2], cur[3]]], columns=STATUS.names
-    )
+    """The day's newest usable reading, or nulls while there is none."""
+    readings = _newest_by_time(batches, state, ["temp", "humidity"])
+    ts = max((int(t) for t, r in readings.items() if r[1] is not None), default=None)
+    row = [pd.NaT, None, None] if ts is None else [pd.Timestamp(ts, unit="us"), *readings[str(ts)][1:]]
+    yield pd.DataFrame([[*key, *row]], columns=STATUS.names).astype({"temp": float, "humidity": float, "ts": "datetime64[us]"})
 
 
 def _update_observation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -129,6 +130,12 @@ class KeyedStream:
         return newest_version(read_batches(self.spark, self.out, self.schema), self.keys)
 
 
+class StatusStream(KeyedStream):
+    def current(self) -> DataFrame:
+        """One row per sensor with a usable reading: the newest of all its days."""
+        return latest_usable(super().current(), ["temp", "humidity"])
+
+
 def hourly_means_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None):
     """Hourly means maintained as telemetry lands, late and resent rows included."""
     src = file_stream(spark, landing, TELEMETRY)
@@ -141,15 +148,16 @@ def hourly_means_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def status_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None):
-    """Each sensor's newest usable reading as telemetry lands."""
+    """Each sensor's newest usable reading as telemetry lands.
+
+    The state holds a day of a sensor's readings under one key: a resend without a temperature makes its time unusable, and
+    the newest reading left takes its place."""
     src = file_stream(spark, landing, TELEMETRY)
-    rows = src.select("sensor_id", "ts", "seq", finite_or_null("temp").alias("temp"), "humidity").filter(
-        F.col("temp").isNotNull()
-    )
-    upd = rows.groupBy("sensor_id").applyInPandasWithState(
+    rows = src.select("sensor_id", day_of("ts").alias("day"), "ts", "seq", finite_or_null("temp").alias("temp"), "humidity")
+    upd = rows.groupBy("sensor_id", "day").applyInPandasWithState(
         _update_status, STATUS, JSON_STATE, "Update", GroupStateTimeout.NoTimeout
     )
-    ks = KeyedStream(spark, out, ["sensor_id"], STATUS)
+    ks = StatusStream(spark, out, ["sensor_id", "day"], STATUS)
     return ks, ks.start_from(upd, checkpoint, trigger)
 
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ["telemetry", "payloads", "station_feed", "sites", "ledger_files", "forecast_archive"]
+PROJECT_TABLES = ["telemetry", "payloads", "station_feed", "sites", "ledger_files", "forecast_archive", "live_payloads", "live_feed"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -13,6 +13,7 @@ from fleetcast.plans import calibration as C
 from fleetcast.plans import publish as P
 from fleetcast.plans import readings as R
 from fleetcast.plans import stations as S
+from fleetcast.sources.ledger import read_ledgers
 from fleetcast.sources.sinks import current_version
 from tests import brute
 from tests.compare import assert_same, duck
@@ -134,5 +135,5 @@ def test_load_bias_ledger_matches_json_reader(spark, root, tmp_path):
     for r in got.itertuples():
         a, b = em[(r.sensor_id, r.idx)], (None if pd.isna(r.error) else r.error)
         assert a == b
-    back = spark.read.parquet(str(tmp_path / "saved")).toPandas()
+    back = read_ledgers(spark, str(tmp_path / "saved")).toPandas()
     assert set(back.sensor_id) == set(got.sensor_id)

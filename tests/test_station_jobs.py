@@ -3,8 +3,11 @@
 import pytest
 
 from fleetcast.plans import calibration as C
+from fleetcast.plans import skill as K
 from fleetcast.plans import station_sql as Q
 from fleetcast.plans import stations as S
+from fleetcast.sources.station_feed import type_feed
+from fleetcast.sources.tables import load
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -18,6 +21,10 @@ CASES = [
     (S.site_registry_check, Q.SITE_REGISTRY_CHECK_SQL, ["sensor_id"]),
     (C.sensor_station_pairs, Q.SENSOR_STATION_PAIRS_SQL, ["sensor_id", "obs_ts"]),
     (C.sensor_error_stats, Q.SENSOR_ERROR_STATS_SQL, ["sensor_id"]),
+    (S.station_gap_fill, S.STATION_GAP_FILL_SQL, ["station_id", "obs_ts"]),
+    (K.compare_stations, K.COMPARE_STATIONS_SQL, ["sensor_id", "station_id"]),
+    (K.score_against_station, K.SCORE_AGAINST_STATION_SQL, ["sensor_id"]),
+    (K.forecast_skill, K.FORECAST_SKILL_SQL, ["sensor_id"]),
     (C.ledger_bias, Q.LEDGER_BIAS_SQL, ["sensor_id"]),
 ]
 
@@ -27,3 +34,14 @@ CASES = [
 def test_matches_sql(spark, root, job, sql, key, which):
     d = f"{root}/{which}"
     assert_same(job(spark, d).toPandas(), duck(d, sql), key)
+
+
+def test_a_cleaned_feed_has_no_more_repeats(spark, root, tmp_path):
+    found = S.station_gap_fill(spark, f"{root}/sf0.01", path=str(tmp_path / "feed"))
+    feed, cleaned = load(spark, f"{root}/sf0.01", "station_feed"), S.cleaned_feed(spark, str(tmp_path / "feed")).read().drop("day")
+    assert found.count() > 0 and S.repeated_observations(type_feed(cleaned), 24).count() == 0
+    assert cleaned.exceptAll(feed).count() == 0
+    keys = ["station_id", "obs_ts"]
+    gone = type_feed(feed.exceptAll(cleaned)).join(found, keys, "left")
+    assert gone.where("polls IS NULL").count() == 0
+    assert gone.count() >= found.count() and type_feed(cleaned).join(found, keys, "left_semi").select(*keys).distinct().count() == found.count()
