@@ -42,43 +42,59 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
 
 
 def intervals(matrix: np.ndarray, wanted: int) -> Iterator[tuple[float, float, int]]:
-    """Intervals from the largest eigenvalue down, with the number of eigenvalues in each, until ``wanted`` are in."""
-    high, found = float(np.abs(matrix).sum(0).max(initial=0)) * 1.01, 0
-    least = high * len(matrix) * 1e-14
-    while found < wanted and high > least:
-        low = high / 2
-        for _ in range(40):
-            # A bound close to an eigenvalue would slow the projection down.
-            clear = [x for x in low * np.linspace(1, 0.8, 9) if count_above(matrix, x * 0.99) == count_above(matrix, x * 1.01)]
-            bound = clear[0] if clear else low
-            inside = count_above(matrix, bound) - found
-            if inside <= 2 * wanted:
-                break
-            low = (low + high) / 2
+    """Intervals from the largest eigenvalue down, with the number of eigenvalues in each; ``wanted`` are in them, or all
+    above zero.
+
+    Bisection by counts finds bounds close around these eigenvalues, however close to each other they are."""
+    norm = float(np.abs(matrix).sum(0).max(initial=0)) * 1.01
+    low, above = norm * len(matrix) * 1e-14, norm
+    total = count_above(matrix, low) if norm else 0
+    for _ in range(60):
+        if total <= 2 * wanted:
+            break
+        middle = (low + above) / 2
+        if (count := count_above(matrix, middle)) >= wanted:
+            low, total = middle, count
+        else:
+            above = middle
+    inner, high = low, norm
+    while total and high - inner > 0.05 * (high - low):
+        middle = (inner + high) / 2
+        inner, high = (middle, high) if count_above(matrix, middle) else (inner, middle)
+    found = 0
+    while found < total:
+        # Eigenvalues of different magnitude are projected apart.
+        bound = high / 2 if high > 4 * low else low
+        inside = (count_above(matrix, bound) if bound > low else total) - found
         if inside:
             yield bound, high, inside
         found, high = found + inside, bound
 
 
 def eigenpairs_between(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenvalues between two bounds, falling, and their unit eigenvectors as columns."""
+    """The ``count`` eigenvalues between two bounds, falling, and their unit eigenvectors as columns.
+
+    If eigenvalues just outside slow the projection down, it goes on with twice the vectors."""
     size, middle, radius = len(matrix), (low + high) / 2, (high - low) / 2
     places, weights = np.polynomial.legendre.leggauss(POINTS)
     turns = radius * np.exp(0.5j * np.pi * (1 - places))
-    space = np.random.default_rng(0).standard_normal((size, min(size, 2 * count + 4)))
-    scale = np.abs(matrix).max()
-    for _ in range(60):
-        solves = (w * (t * np.linalg.solve((middle + t) * np.eye(size) - matrix, space)).real for t, w in zip(turns, weights))
-        basis, _ = np.linalg.qr(sum(solves))
-        values, mix = np.linalg.eigh(basis.T @ matrix @ basis)
-        space = basis @ mix
-        inside = (values > low) & (values <= high)
-        missed = np.abs(matrix @ space[:, inside] - space[:, inside] * values[inside]).max(initial=0)
-        if inside.sum() == count and missed <= 1e-14 * size * scale:
-            break
-    if inside.sum() != count:
-        raise ArithmeticError(f"{inside.sum()} of {count} eigenvalues between {low} and {high} found")
-    return values[inside][::-1], space[:, inside][:, ::-1]
+    filters = [(w * t, np.linalg.inv((middle + t) * np.eye(size) - matrix)) for t, w in zip(turns, weights)]
+    draw, scale, width = np.random.default_rng(0), np.abs(matrix).max(), 2 * count + 4
+    space = draw.standard_normal((size, min(size, width)))
+    while True:
+        for _ in range(10):
+            basis, _ = np.linalg.qr(sum((w * (solve @ space)).real for w, solve in filters))
+            values, mix = np.linalg.eigh(basis.T @ matrix @ basis)
+            space = basis @ mix
+            inside = (values > low) & (values <= high)
+            missed = np.abs(matrix @ space[:, inside] - space[:, inside] * values[inside]).max(initial=0)
+            if inside.sum() == count and missed <= 1e-15 * size * scale:
+                return values[inside][::-1], space[:, inside][:, ::-1]
+        if space.shape[1] == size:  # rounding alone is left
+            best = np.argsort(np.abs(values - middle))[:count]
+            best = best[np.argsort(-values[best])]
+            return values[best], space[:, best]
+        space = np.hstack([space, draw.standard_normal((size, min(size - space.shape[1], space.shape[1])))])
 
 
 def leading_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,18 @@ def test_no_eigenvalue_is_missed(spread):
     assert [whitening.count_above(matrix, s) for s in (-1, 1.5)] == [6, sum(v > 1.5 for v in spread)]
 
 
+@pytest.mark.parametrize("noise", [1e-1, 1e-3, 1e-6])
+def test_close_eigenvalues_are_told_apart(noise):
+    """Nearly equal variances in all directions, as random vectors have."""
+    draw = np.random.default_rng(4)
+    turned, _ = np.linalg.qr(draw.standard_normal((64, 64)))
+    matrix = turned @ np.diag(1 + noise * draw.random(64)) @ turned.T
+    matrix = (matrix + matrix.T) / 2
+    values, vectors = whitening.leading_eigenpairs(matrix, 4)
+    assert values == pytest.approx(np.linalg.eigvalsh(matrix)[:-5:-1], abs=1e-13)
+    assert np.abs(matrix @ vectors - vectors * values).max() < 1e-13
+
+
 def test_unusable_rows_and_few_components(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-1.0, 0.0]), (None, [0.5, 0.0]), (4, None), (5, [nan, 0.0]), (6, [inf, 0.0]), (7, [None, 0.0]), (8, []), (9, [1.0])]
