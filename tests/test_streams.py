@@ -1,7 +1,6 @@
 """Streams on rows made up for the test: resends without a temperature, and polls that are delivered again."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -66,13 +65,13 @@ def test_an_older_run_replaces_no_stored_ledger(spark, tmp_path):
     assert {r.sensor_id: '"error":1.0' in r.body for r in read_ledgers(spark, path).collect()} == {"a": True, "b": False}
 
 
-def test_calibration_cycles_carry_their_ledgers_on(spark, root, tmp_path):
-    """Without given ledgers, so that the second cycle can only know the first one's entries from the store."""
-    for name in ("sites", "station_feed", "telemetry"):
-        os.symlink(f"{root}/sf0.01/{name}.parquet", tmp_path / f"{name}.parquet")
-    cycles = []
-    for as_of in ("2026-03-01 06:00:00", "2026-03-01 12:00:00"):
-        found = calibration.run_calibration(spark, str(tmp_path), as_of=as_of, ledger_store=str(tmp_path / "ledgers"))
-        cycles.append({r.sensor_id: r.ledger for r in found.collect() if r.appended})
-    both = cycles[0].keys() & cycles[1].keys()
-    assert both and all(cycles[1][s] == [*cycles[0][s], cycles[1][s][-1]] for s in both)
+def test_calibration_cycles_carry_their_ledgers_on(spark, tmp_path):
+    rows = {
+        "sites": ([("a", 1.0, 1.0, "S", None, None, None)], SITES), "station_feed": ([poll(1), poll(2)], STATION_FEED),
+        "telemetry": ([reading(i, 15 * i, 20.0 + i) for i in range(4)], TELEMETRY),
+    }
+    for name, (made, schema) in rows.items():
+        spark.createDataFrame(made, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for as_of, errors in (("2026-01-01 10:20:00", [1.0]), ("2026-01-01 10:35:00", [1.0, 2.0]), ("2026-01-01 10:40:00", [1.0, 2.0])):
+        found = calibration.run_calibration(spark, str(tmp_path), as_of=as_of, ledger_store=str(tmp_path / "ledgers")).first()
+        assert [e.error for e in found.ledger] == errors
