@@ -196,8 +196,8 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: i
     without an id stay only where no row of their group has one.  All columns stay.
     """
     groups = near_duplicates(docs, words, bits)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone.distinct(), docs["doc_id"].eqNullSafe(F.col("_gone")), "left_anti")
+    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
