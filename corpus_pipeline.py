@@ -31,8 +31,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't contaminated with benchmark text."""
-    hits = decontam.with_contamination(docs, table(spark, tables_dir, "benchmark"))
-    return hits.where(~decontam.contaminated(F.col("_hits"))).drop("_hits")
+    hits = f"{max(docs.columns, key=len)}_hits"  # longer than any column's name, so none of them
+    found = decontam.with_contamination(docs, table(spark, tables_dir, "benchmark"), hits)
+    return found.where(~decontam.contaminated(F.col(hits))).drop(hits)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

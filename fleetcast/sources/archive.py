@@ -39,7 +39,10 @@ def append_snapshot(spark: SparkSession, forecast: DataFrame, path: str) -> Data
     the archive."""
     new = forecast.select(*ARCHIVE_COLUMNS).withColumn("snapshot_date", F.to_date("snapshot_ts"))
     if path_exists(spark, path):
-        new = new.join(_stored(spark, path).select("snapshot_date", *KEY), ["snapshot_date", *KEY], "left_anti")
+        # Only the dates at hand are read of all that is stored.
+        first, last = new.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        stored = _stored(spark, path).where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+        new = new.join(stored.select("snapshot_date", *KEY), ["snapshot_date", *KEY], "left_anti")
     (
         new.repartitionByRange("snapshot_date", "sensor_id", "snapshot_ts")
         .sortWithinPartitions("snapshot_date", "sensor_id", "snapshot_ts", "step")
