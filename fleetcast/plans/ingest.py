@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import day_of, parse_full_timestamp
 from fleetcast.operators.readings import keep_last, latest_poll_wins
-from fleetcast.session import run_path, table_path
+from fleetcast.session import path_for, table_path
 from fleetcast.sources.payloads import KEPT_FIELDS, RAW_ITEMS_SCHEMA, body_is_json, exploded_items, typed_items
 from fleetcast.sources.schemas import HISTORY_COLUMNS, MEASURES
 from fleetcast.sources.sinks import path_exists
@@ -113,11 +113,11 @@ def ingest_cycle(
     """One ingest cycle over all landed payloads.
 
     Returns the merged history (``is_new`` marks appended rows), appends the new
-    rows to the history table and writes new-row counts per sensor.  With a
-    ``history_path`` the cycle goes on from what earlier cycles stored there;
-    without one it starts a table of its own."""
+    rows to the history table and writes new-row counts per sensor.  The cycle
+    goes on from what earlier cycles stored at ``history_path``, by default a
+    table of its own for each ``tables_dir``, so a second run appends nothing."""
     payloads = load(spark, tables_dir, "payloads")
-    history_path = history_path or run_path(spark, "ingested_history")
+    history_path = history_path or path_for(spark, tables_dir, "ingested_history")
     history = history_rows(load(spark, tables_dir, "telemetry"))
     if path_exists(spark, history_path):
         stored = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)

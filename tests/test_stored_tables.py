@@ -44,6 +44,8 @@ def test_ingest_goes_on_from_its_own_history(spark, root, tmp_path):
     assert ingest.ingest_cycle(spark, str(tmp_path / "all"), history_path=path).where("is_new").count() == 0
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("sensor_id", "ts").distinct().count() >= first > 0
+    added = [ingest.ingest_cycle(spark, str(tmp_path / "all")).where("is_new").count() for _ in range(2)]
+    assert added[0] > 0 == added[1]
 
 
 def test_bodies_are_parsed_strictly_and_element_by_element(spark):
