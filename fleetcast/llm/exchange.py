@@ -24,27 +24,30 @@ def from_planes(rows: pd.Series, kind: str) -> np.ndarray:
 
 
 def match_hashes(
-    docs: DataFrame, sample: Callable[[str], dict[str, np.ndarray]], match: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    docs: DataFrame, sample: Callable[[str], dict[str, np.ndarray]], match: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+    short: bool = False,
 ) -> DataFrame:
     """Apply ``match`` to the samples of all documents, those with equal hashes together.
 
     ``sample`` turns a text into columns of equal length: ``hash`` (unsigned 64-bit) and others (32-bit).  They travel
     packed, some thousand in a Spark row, in buckets by hash whose number follows the shuffle partitions.  ``match``
     gets a bucket's columns and ``doc_id``, ordered by hash, document and the other columns.  Rows without an id or
-    text are left out.
+    text are left out.  ``short`` hashes travel as 32 bits, so that a few different ones in a bucket look equal.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets, others = parts * 8, list(sample(""))[1:]
-    types = {"hash": "<u8", "doc_id": "<i8"} | dict.fromkeys(others, "<i4")
+    types = {"hash": "<u4" if short else "<u8", "doc_id": "<i8"} | dict.fromkeys(others, "<i4")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             found = [sample(text) for text in batch["text"]]
-            columns = {c: np.concatenate([f[c] for f in found]).astype(types[c]) for c in ("hash", *others)}
+            columns = {c: np.concatenate([f[c] for f in found]) for c in ("hash", *others)}
             columns["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), [len(f["hash"]) for f in found])
             bucket = (columns["hash"] % np.uint64(buckets)).astype(np.int64)
+            if short:
+                columns["hash"] = columns["hash"] >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             some = np.flatnonzero(np.diff(cuts))

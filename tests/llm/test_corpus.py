@@ -239,5 +239,30 @@ def test_exact_passages_are_found_whose_parts_occur_elsewhere(spark):
     assert (30, 90) in spans_found(spark, rows)[len(rows) - 1, len(rows) - 2]
 
 
+def test_edited_passages_are_found(spark):
+    """Passages of invented words, every n-th one replaced: nine in ten at least are found near the least similarity."""
+    r = random.Random(13)
+    some = lambda n: [f"e{r.randrange(10**6)}" for _ in range(n)]
+    rows, kinds = [], [(60, 6), (60, 8), (60, 10), (120, 6), (120, 8)]
+    for kind in kinds:
+        for _ in range(100):
+            passage = some(kind[0])
+            edited = [w if i % kind[1] else "new" + w for i, w in enumerate(passage, 1)]
+            rows += [(len(rows), " ".join(some(30) + passage + some(30))), (len(rows) + 1, " ".join(some(20) + edited + some(9)))]
+    found = {d // 200 * 1000 + d % 200 for d, s in spans_found(spark, rows) if s == d - 1}
+    share = {kind: sum(1 for d in found if d // 1000 == i) / 100 for i, kind in enumerate(kinds)}
+    assert min(share.values()) >= 0.9, share
+
+
+def test_copies_with_edits_of_their_own_are_found(spark):
+    """Forty copies of an invented passage, each with every 12th word replaced by one of its own."""
+    r = random.Random(14)
+    some = lambda n: [f"c{r.randrange(10**6)}" for _ in range(n)]
+    passage = some(120)
+    copy = lambda: [some(1)[0] if i % 12 == first else w for first in [r.randrange(12)] for i, w in enumerate(passage)]
+    rows = [(i, " ".join(some(20) + copy() + some(20))) for i in range(40)]
+    assert {d for d, _ in spans_found(spark, rows)} == set(range(1, 40))
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert bpe.tokenizer_path("/some/folder") == os.path.join("/some/folder", bpe.VOCABULARY_FILE)
