@@ -174,3 +174,35 @@ def calibrate(sites, feed, tel, ledgers, as_of, retained=15):
         errs = [e for _, e in entries]
         out[s.sensor_id] = (ewma(errs), errs[-1] if errs else 0.0, len(errs), appended)
     return out
+
+
+def current_observations(sites, feed, as_of) -> dict:
+    """The record of each site's station in the newest download: poll, position, time, temperature and humidity."""
+    recs = feed[feed.fetched_at <= pd.Timestamp(as_of)]
+    recs = recs[recs.poll_id == recs.poll_id.max()].sort_values("pos").drop_duplicates("ID").set_index("ID")
+    out = {}
+    for s in sites.itertuples():
+        if isinstance(s.station_id, str) and s.station_id in recs.index:
+            o = recs.loc[s.station_id]
+            t = obs_time(o.DATE, o.TIME, s.tz or "Asia/Kolkata")
+            out[s.sensor_id] = (int(o.poll_id), int(o.pos), t, num(o.CURR_TEMP), num(o.RH))
+    return out
+
+
+def status(t: dict, as_of) -> dict:
+    """The status row of each site, without its id."""
+    r = readings(t["telemetry"], as_of=as_of)
+    live = r[r.temp.notna()].sort_values("ts").drop_duplicates("sensor_id", keep="last").set_index("sensor_id")
+    station = current_observations(t["sites"], t["station_feed"], as_of)
+    ledgers = t["ledger_files"].set_index("sensor_id").body
+    made = t["forecast_archive"]
+    made = made[made.snapshot_ts <= pd.Timestamp(as_of)]
+    made = made[(made.snapshot_ts == made.groupby("sensor_id").snapshot_ts.transform("max")) & (made.step == 0)]
+    ahead = made.drop_duplicates("sensor_id").set_index("sensor_id").corrected_temp
+    out = {}
+    for s in t["sites"].sensor_id:
+        errors = [e for _, e in ledger_entries(ledgers.get(s))]
+        now = (live.ts[s], live.temp[s]) if s in live.index else (None, None)
+        step = ahead.get(s)
+        out[s] = (*now, *station.get(s, (None,) * 5)[2:4], errors[-1] if errors else 0.0, ewma(errors), None if pd.isna(step) else step)
+    return out
