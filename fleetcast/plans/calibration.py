@@ -4,12 +4,12 @@ nearest sensor reading, the 15-entry error ledger and its smoothed bias."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions import floor_minute, round2
 from fleetcast.operators.asof import nearest_reading
-from fleetcast.operators.ledger import RETAINED, append_entry, last_error, smoothed
+from fleetcast.operators.ledger import RETAINED, append_entry, last_error, smoothed, weighted
 from fleetcast.session import table_path
 from fleetcast.sources.ledger import ledger_arrays, read_ledgers, save_ledgers
 from fleetcast.sources.station_feed import LOCAL_TZ, newest_poll, type_feed
@@ -17,6 +17,10 @@ from fleetcast.sources.tables import load
 
 CALIBRATION_AS_OF = "2026-03-01 12:00:00"
 
+# Choices that tuning compares; a weight of 1 takes the last error as it is.
+ALPHAS = (0.05, 0.1, 0.2, 0.4, 0.8, 1.0)
+LENGTHS = (5, 15, 45)
+
 ENTRY_TYPE = "struct<obs_minute: timestamp_ntz, error: double, local_temp: double, station_temp: double>"
 
 
@@ -164,20 +168,24 @@ def sensor_station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pairs(spark, tables_dir)
 
 
-def backfill(pairs: DataFrame, retained: int = RETAINED) -> DataFrame:
-    """Replay of the ledger over time-ordered pairs, one row per appended pair.
+def appended_errors(pairs: DataFrame) -> DataFrame:
+    """``sensor_id, obs_minute, error`` of the pairs that a replay in time order appends to the ledgers.
 
     Pairs of one minute are adjacent in time order, so a pair is skipped
     exactly when an earlier pair has the same minute: the first of each minute
-    is appended.  The retained ledger after an append is then the last
-    ``retained`` appended entries, a bounded window frame."""
+    is appended."""
     p = pairs.withColumn("obs_minute", floor_minute("obs_ts"))
-    first = p.groupBy("sensor_id", "obs_minute").agg(F.min_by("error", "obs_ts").alias("error"))
-    from pyspark.sql import Window
+    return p.groupBy("sensor_id", "obs_minute").agg(F.min_by("error", "obs_ts").alias("error"))
+
 
+def backfill(pairs: DataFrame, retained: int = RETAINED) -> DataFrame:
+    """Replay of the ledger over time-ordered pairs, one row per appended pair.
+
+    The retained ledger after an append is the last ``retained`` appended
+    entries, a bounded window frame."""
     w = Window.partitionBy("sensor_id").orderBy("obs_minute").rowsBetween(-(retained - 1), 0)
     led = F.collect_list("error").over(w)
-    return first.select(
+    return appended_errors(pairs).select(
         "sensor_id",
         "obs_minute",
         "error",
@@ -186,6 +194,32 @@ def backfill(pairs: DataFrame, retained: int = RETAINED) -> DataFrame:
     )
 
 
+def tune(pairs: DataFrame, alphas: tuple[float, ...] = ALPHAS, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """``alpha, length, n, mae, best``: how far the bias of each choice was from the next error, over all appended pairs
+    but each sensor's first.
+
+    Every pair carries the errors before it once, for all choices, which are sums over one pass."""
+    before = Window.partitionBy("sensor_id").orderBy("obs_minute").rowsBetween(-max(lengths), -1)
+    scored = appended_errors(pairs).select("error", F.collect_list("error").over(before).alias("past")).filter(F.size("past") > 0)
+
+    def choice(alpha: float, length: int) -> F.Column:
+        kept = F.slice("past", F.greatest(F.size("past") - length + 1, F.lit(1)), length)
+        miss = F.avg(F.abs(F.col("error") - weighted(kept, alpha)))
+        return F.struct(F.round(miss, 6).alias("mae"), F.lit(length).alias("length"), F.lit(alpha).alias("alpha"))
+
+    found = scored.agg(F.count(F.lit(1)).alias("n"), F.array(*[choice(a, n) for a in alphas for n in lengths]).alias("choices"))
+    # Structs compare by error first, then by length, then by weight.
+    least = F.array_min(F.filter("choices", lambda c: c["mae"].isNotNull()))
+    each = found.select("n", least.alias("least"), F.explode("choices").alias("c"))
+    best = F.coalesce(F.col("c") == F.col("least"), F.lit(False))
+    return each.select("c.alpha", "c.length", "n", "c.mae", best.alias("best"))
+
+
+def tune_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the bias predicts a sensor's next error with each smoothing weight and ledger length."""
+    return tune(_pairs(spark, tables_dir))
+
+
 def bias_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bias each sensor would have reported after every observation, from an empty ledger."""
     return backfill(_pairs(spark, tables_dir))

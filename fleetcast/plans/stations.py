@@ -3,11 +3,11 @@ observations, feed quality, station finder and site registry checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.timecols import micros_between
+from fleetcast.functions.timecols import floor_hour, micros_between
 from fleetcast.operators.geo_knn import nearest_stations
 from fleetcast.plans.station_sql import TYPED_FEED_CTE
 from fleetcast.session import path_for, table_path
@@ -171,6 +171,56 @@ def locate_stations(spark: SparkSession, tables_dir: str, *, k: int = STATIONS_L
     return locate(load(spark, tables_dir, "sites"), _feed(spark, tables_dir), k)
 
 
+STATION_NEIGHBOUR_CHECK_SQL = TYPED_FEED_CTE + """
+, st AS (SELECT station_id, arg_min(lat, pos) AS lat, arg_min(lon, pos) AS lon FROM feed
+         WHERE poll_id = (SELECT max(poll_id) FROM station_feed) AND valid_coords AND station_id IS NOT NULL GROUP BY 1),
+d AS (SELECT s.station_id, c.station_id AS other,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(c.lat) - radians(s.lat)) / 2), 2)
+               + cos(radians(s.lat)) * cos(radians(c.lat)) * pow(sin((radians(c.lon) - radians(s.lon)) / 2), 2)))) AS km
+      FROM st s JOIN st c ON s.station_id <> c.station_id),
+near AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY km, other) <= 5),
+h AS (SELECT station_id, date_trunc('hour', obs_ts) AS hour_ts, avg(temp) AS temp FROM obs WHERE temp IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT near.station_id, h.hour_ts, any_value(own.temp) - median(h.temp) AS diff
+      FROM near JOIN h ON h.station_id = near.other
+                JOIN h own ON own.station_id = near.station_id AND own.hour_ts = h.hour_ts
+      GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT station_id, count(*) AS hours, avg(diff) AS mean_diff, avg(abs(diff)) AS mae, max(abs(diff)) AS max_abs_diff,
+       (SELECT count(*) FROM sites WHERE sites.station_id = c.station_id) AS sites
+FROM c GROUP BY station_id
+"""
+
+
+def neighbour_stations(stations: DataFrame, k: int = STATIONS_LISTED) -> DataFrame:
+    """``station_id, neighbour``: the ``k`` other stations nearest to each of ``stations`` (``station_id, lat, lon``), of
+    equally near ones those with the smaller id."""
+    # Each station finds itself too, unless more than k others stand at the same place.
+    own = stations.withColumnRenamed("station_id", "home")
+    near = nearest_stations(own, stations, k=k + 1, key="home", order="station_id").filter(F.col("home") != F.col("station_id"))
+    place = F.row_number().over(Window.partitionBy("home").orderBy("rank"))
+    return near.withColumn("rank", place).filter(F.col("rank") <= k).select(
+        F.col("home").alias("station_id"), F.col("station_id").alias("neighbour")
+    )
+
+
+def station_neighbour_check(spark: SparkSession, tables_dir: str, *, min_neighbours: int = 3) -> DataFrame:
+    """How far each station's hourly temperature is from the median of the stations around it, over all hours in which
+    ``min_neighbours`` of them have one, and how many sites are calibrated against it."""
+    feed = _feed(spark, tables_dir)
+    placed = candidate_stations(feed).filter(F.col("station_id").isNotNull()).groupBy("station_id").agg(
+        F.min_by(F.struct("lat", "lon"), "pos").alias("_p")
+    ).select("station_id", "_p.lat", "_p.lon")
+    hours = observations(type_feed(feed)).filter(F.col("temp").isNotNull()).groupBy("station_id", floor_hour("obs_ts").alias("hour_ts"))
+    hours = hours.agg(F.avg("temp").alias("temp"))
+    around = neighbour_stations(placed).join(hours.withColumnRenamed("station_id", "neighbour"), "neighbour")
+    around = around.groupBy("station_id", "hour_ts").agg(F.median("temp").alias("usual"), F.count(F.lit(1)).alias("neighbours"))
+    diff = F.col("temp") - F.col("usual")
+    found = hours.join(around.filter(F.col("neighbours") >= min_neighbours), ["station_id", "hour_ts"]).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg(diff).alias("mean_diff"), F.avg(F.abs(diff)).alias("mae"), F.max(F.abs(diff)).alias("max_abs_diff")
+    )
+    used = load(spark, tables_dir, "sites").groupBy("station_id").agg(F.count(F.lit(1)).alias("sites"))
+    return found.join(used, "station_id", "left").withColumn("sites", F.coalesce("sites", F.lit(0)))
+
+
 def assign_home_station(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
     """Give every site without a usable configured station (one whose id is in
     the newest poll) its nearest valid station, and store the updated sites

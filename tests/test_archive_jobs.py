@@ -16,6 +16,7 @@ CASES = [
     (S.match_actuals, S.MATCH_ACTUALS_SQL, ["sensor_id", "snapshot_ts", "step"]),
     (S.score_forecasts, S.SCORE_FORECASTS_SQL, ["sensor_id", "month"]),
     (S.forecast_error_by_step, S.FORECAST_ERROR_BY_STEP_SQL, ["step"]),
+    (S.forecast_ranges, S.FORECAST_RANGES_SQL, ["sensor_id", "step"]),
     (S.forecast_revisions, S.FORECAST_REVISIONS_SQL, ["sensor_id", "forecast_ts"]),
     (S.forecast_freshness, S.FORECAST_FRESHNESS_SQL, ["sensor_id"]),
 ]

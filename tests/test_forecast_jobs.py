@@ -6,6 +6,7 @@ import pytest
 from fleetcast.plans import backtest as B
 from fleetcast.plans import calibration as C
 from fleetcast.plans import forecast as FC
+from fleetcast.plans.new_sites import forecast_new_sites
 from fleetcast.sources.tables import load
 from fleetcast.streaming.forecast import read_published
 from tests import brute
@@ -130,3 +131,56 @@ def test_bias_backfill_replays_ledger(spark, root):
     m = exp.merge(got, on=["sensor_id", "obs_minute"], suffixes=("_e", "_g"))
     assert len(m) == len(exp) == len(got) > 0
     assert (m.bias_e == m.bias_g).all() and (m.entries_e == m.entries_g).all()
+
+
+def test_tuned_calibration_replays_every_choice(spark, root):
+    d = f"{root}/odd"
+    pairs = C.sensor_station_pairs(spark, d).toPandas()
+    misses = {(a, n): [] for a in C.ALPHAS for n in C.LENGTHS}
+    for _, g in pairs.sort_values("obs_ts").groupby("sensor_id"):
+        errors = g.assign(minute=g.obs_ts.dt.floor("min")).drop_duplicates("minute").error.tolist()
+        for i in range(1, len(errors)):
+            for alpha, length in misses:
+                kept = errors[:i][-length:]
+                bias = kept[0]
+                for x in kept[1:]:
+                    bias = alpha * x + (1 - alpha) * bias
+                misses[alpha, length].append(abs(errors[i] - bias))
+    got = {(r.alpha, r.length): r for r in C.tune_calibration(spark, d).collect()}
+    assert got.keys() == misses.keys()
+    for choice, exp in misses.items():
+        assert got[choice].n == len(exp) > 0 and got[choice].mae == pytest.approx(sum(exp) / len(exp), abs=2e-6)
+    assert [c for c, r in got.items() if r.best] == [min(got, key=lambda c: (got[c].mae, c[1], c[0]))]
+    none = C.tune(C.sensor_station_pairs(spark, d).limit(0)).collect()
+    assert {(r.n, r.mae, r.best) for r in none} == {(0, None, False)} and len(none) == len(misses)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_new_sites_are_forecast_from_their_station(spark, root, which):
+    d, as_of = f"{root}/{which}", pd.Timestamp(FC.FORECAST_AS_OF)
+    t = tables(d)
+    counted = brute.hourly(brute.readings(t["telemetry"], as_of=as_of)).groupby("sensor_id").size()
+    new = t["sites"][t["sites"].lat.notna() & t["sites"].lon.notna() & ~t["sites"].sensor_id.isin(counted[counted >= 5].index)]
+    feed = t["station_feed"]
+    feed = feed[feed.fetched_at <= as_of].sort_values(["poll_id", "pos"])
+    obs = feed[feed.ID.notna()].assign(
+        obs_ts=[brute.obs_time(a, b, "Asia/Kolkata") for a, b in zip(feed[feed.ID.notna()].DATE, feed[feed.ID.notna()].TIME)]
+    )
+    obs = obs[obs.obs_ts.notna()].drop_duplicates(["ID", "obs_ts"])
+    obs = obs.assign(temp=pd.to_numeric(obs.CURR_TEMP.map(brute.num)), hour_ts=pd.to_datetime(obs.obs_ts).dt.floor("h"))
+    hours = obs[obs.temp.notna() & (obs.obs_ts <= as_of)].groupby(["ID", "hour_ts"], as_index=False).temp.mean()
+    newest = feed[feed.poll_id == feed.poll_id.max()]
+    places = [(p, i, a, b) for p, i, a, b in zip(newest.pos, newest.ID, newest.Latitude.map(brute.num), newest.Longitude.map(brute.num)) if a and b]
+    exp = {}
+    for s in new.itertuples():
+        near = sorted((brute.distance_km(s.lat, s.lon, a, b), p, i) for p, i, a, b in places if a == a and b == b)[:5]
+        for km, _, station in near:
+            own = hours[hours.ID == station].sort_values("hour_ts").reset_index(drop=True)
+            if len(own) >= 5:
+                exp.update({(s.sensor_id, step): (at, temp, station, km) for step, at, temp, _ in brute.knn_one(own, as_of)})
+                break
+    got = {(r.sensor_id, r.step): r for r in forecast_new_sites(spark, d).collect()}
+    assert got.keys() == exp.keys() and exp
+    for key, (at, temp, station, km) in exp.items():
+        assert (got[key].forecast_ts, got[key].station_id) == (at, station)
+        assert (got[key].temp_knn, got[key].distance_km) == pytest.approx((temp, km), abs=1e-6)

@@ -22,6 +22,7 @@ CASES = [
     (C.sensor_station_pairs, Q.SENSOR_STATION_PAIRS_SQL, ["sensor_id", "obs_ts"]),
     (C.sensor_error_stats, Q.SENSOR_ERROR_STATS_SQL, ["sensor_id"]),
     (S.station_gap_fill, S.STATION_GAP_FILL_SQL, ["station_id", "obs_ts"]),
+    (S.station_neighbour_check, S.STATION_NEIGHBOUR_CHECK_SQL, ["station_id"]),
     (K.compare_stations, K.COMPARE_STATIONS_SQL, ["sensor_id", "station_id"]),
     (K.score_against_station, K.SCORE_AGAINST_STATION_SQL, ["sensor_id"]),
     (K.forecast_skill, K.FORECAST_SKILL_SQL, ["sensor_id"]),
