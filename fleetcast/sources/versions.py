@@ -57,6 +57,10 @@ class StoredTable:
         numbers = [name for name in self._names("versions") if name.endswith(".json")]
         return self._load(numbers[-1]) if numbers else Version()
 
+    def before(self, version: Version) -> Version:
+        """The version that ``version`` followed."""
+        return self._load(f"{version.number - 1:012d}.json") if version.number > 1 else Version()
+
     def _load(self, name: str) -> Version:
         text = self.spark.read.text(f"{self.path}/versions/{name}", wholetext=True).first()[0]
         return Version(**json.loads(text))

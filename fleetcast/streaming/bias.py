@@ -44,30 +44,29 @@ STATE = T.StructType(
             ),
         ),
         T.StructField("updates", T.LongType()),
+        T.StructField(
+            "biases", T.ArrayType(T.StructType([T.StructField("as_of", T.TimestampNTZType()), T.StructField("bias", T.DoubleType())]))
+        ),
         T.StructField("last_poll", T.LongType()),
     ]
 )
 
 
-def poll_candidates(sites: DataFrame, records: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """``sensor_id, poll_id, entry`` for every site whose station has a timed,
-    measured observation in a poll that a reading taken by then can match."""
-    polls = records.groupBy("poll_id").agg(F.max("fetched_at").alias("as_of"))
+def poll_candidates(sites: DataFrame, records: DataFrame, telemetry: DataFrame, known_on: str = "ts") -> DataFrame:
+    """``sensor_id, poll_id, as_of, entry`` for every site whose station has a timed, measured observation in a poll that a
+    reading can match whose ``known_on`` (``ts`` or ``received_at``) is at or before the ``as_of`` of the poll's records."""
     s = sites.select(F.col("sensor_id").alias("_sensor"), F.col("station_id").alias("_sid"), site_tz().alias("tz"))
     j = records.join(s, records["ID"] == s["_sid"])
-    typed = type_feed(j, tz=F.col("tz"), keep=("_sensor",))
-    first = typed.groupBy("_sensor", "poll_id").agg(F.min_by(F.struct("obs_ts", "temp"), F.col("pos")).alias("_o"))
+    typed = type_feed(j, tz=F.col("tz"), keep=("_sensor", "as_of"))
+    first = typed.groupBy("_sensor", "poll_id", "as_of").agg(F.min_by(F.struct("obs_ts", "temp"), F.col("pos")).alias("_o"))
     probes = first.select(
-        F.col("_sensor").alias("sensor_id"), "poll_id", F.col("_o.obs_ts").alias("obs_ts"),
-        F.col("_o.temp").alias("station_temp"),
-    ).filter(F.col("obs_ts").isNotNull() & F.col("station_temp").isNotNull()).join(polls, "poll_id")
-    near = nearest_reading(
-        probes, telemetry, keys=["sensor_id", "poll_id"], time_col="obs_ts", bound="as_of", bound_on="ts"
-    )
-    m = probes.join(near, ["sensor_id", "poll_id"])
-    return m.select(
-        "sensor_id",
-        "poll_id",
+        F.col("_sensor").alias("sensor_id"), "poll_id", "as_of", F.col("_o.obs_ts").alias("obs_ts"),
+        F.col("_o.temp").alias("station_temp"), F.col("as_of").alias("known_by"),
+    ).filter(F.col("obs_ts").isNotNull() & F.col("station_temp").isNotNull())
+    keys = ["sensor_id", "poll_id", "as_of"]
+    near = nearest_reading(probes, telemetry, keys=keys, time_col="obs_ts", bound="known_by", bound_on=known_on)
+    return probes.join(near, keys).select(
+        *keys,
         F.struct(
             floor_minute("obs_ts").alias("obs_minute"),
             round2(F.col("local_temp") - F.col("station_temp")).alias("error"),
@@ -78,22 +77,32 @@ def poll_candidates(sites: DataFrame, records: DataFrame, telemetry: DataFrame)
 
 
 def fold_candidates(state: DataFrame, cands: DataFrame, retained: int = RETAINED) -> DataFrame:
-    """``sensor_id, entries, updates`` of every site after appending its
-    candidates in poll order; sites without any stay as they are."""
-    per = cands.groupBy("sensor_id").agg(F.array_sort(F.collect_list(F.struct("poll_id", "entry"))).alias("_c"))
+    """``sensor_id, entries, updates, biases`` of every site after appending its
+    candidates in poll order; sites without any stay as they are.
+
+    ``biases`` holds the bias before them, without a time, and after each."""
+    per = cands.groupBy("sensor_id").agg(F.array_sort(F.collect_list(F.struct("poll_id", "as_of", "entry"))).alias("_c"))
     j = state.join(per, "sensor_id", "left").withColumn("_c", F.coalesce("_c", F.array().cast(per.schema["_c"].dataType)))
-    empty = F.array().cast(f"array<{ENTRY_TYPE}>")
-    init = F.struct(F.coalesce(F.col("entries"), empty).alias("l"), F.coalesce(F.col("updates"), F.lit(0)).cast("long").alias("u"))
+    entries = F.coalesce(F.col("entries"), F.array().cast(f"array<{ENTRY_TYPE}>"))
+
+    def bias(as_of, ledger):
+        return F.array(F.struct(as_of.alias("as_of"), smoothed(ledger["error"]).alias("bias")))
+
+    init = F.struct(
+        entries.alias("l"), F.coalesce(F.col("updates"), F.lit(0)).cast("long").alias("u"),
+        bias(F.lit(None).cast("timestamp_ntz"), entries).alias("b"),
+    )
 
     def step(acc, c):
         e = c["entry"]
         seen = F.exists(acc["l"], lambda x: x["obs_minute"] == e["obs_minute"])
         grown = F.concat(acc["l"], F.array(e))
         kept = F.when(F.size(grown) > retained, F.slice(grown, -retained, retained)).otherwise(grown)
-        return F.when(seen, acc).otherwise(F.struct(kept.alias("l"), (acc["u"] + 1).alias("u")))
+        after = F.struct(kept.alias("l"), (acc["u"] + 1).alias("u"), F.concat(acc["b"], bias(c["as_of"], kept)).alias("b"))
+        return F.when(seen, acc).otherwise(after)
 
     folded = F.aggregate(F.col("_c"), init, step)
-    return j.select("sensor_id", folded["l"].alias("entries"), folded["u"].alias("updates"))
+    return j.select("sensor_id", folded["l"].alias("entries"), folded["u"].alias("updates"), folded["b"].alias("biases"))
 
 
 class BiasStream:
@@ -101,7 +110,7 @@ class BiasStream:
         self.spark, self.sites, self.telemetry, self.out = spark, sites, telemetry, out
         ledgers = ledger_arrays(ledger_files).select("sensor_id", "entries")
         self.initial = sites.select("sensor_id").join(ledgers, "sensor_id", "left").withColumns(
-            {"updates": F.lit(0).cast("long"), "last_poll": F.lit(None).cast("long")}
+            {"updates": F.lit(0).cast("long"), "biases": F.lit(None).cast(STATE["biases"].dataType), "last_poll": F.lit(None).cast("long")}
         )
 
     def state_before(self, batch_id: int) -> DataFrame:
@@ -115,13 +124,20 @@ class BiasStream:
         applied = state.agg(F.max("last_poll")).first()[0]
         fresh = batch if applied is None else batch.filter(F.col("poll_id") > applied)
         newest, as_of = fresh.agg(F.max("poll_id"), F.max("fetched_at")).first()
-        new = fold_candidates(state, poll_candidates(self.sites, fresh, self.telemetry)) if newest is not None else state
-        new = new.withColumn("last_poll", F.lit(applied if newest is None else newest).cast("long")).persist()
-        write_batch(new, f"{self.out}/state", batch_id)
-        write_batch(self.bias(new), f"{self.out}/bias", batch_id)
-        if newest is not None:
-            save_ledgers(new.select("sensor_id", "entries"), f"{self.out}/ledgers", as_of)
-        new.unpersist()
+        if newest is None:
+            return self.store(state, batch_id)
+        polls = fresh.groupBy("poll_id").agg(F.max("fetched_at").alias("as_of"))
+        new = fold_candidates(state, poll_candidates(self.sites, fresh.join(polls, "poll_id"), self.telemetry))
+        self.store(new.withColumn("last_poll", F.lit(newest).cast("long")), batch_id, as_of)
+
+    def store(self, state: DataFrame, batch_id: int, as_of=None) -> None:
+        """Write the state after a micro-batch, the bias of each site, and the ledgers if they may have changed by ``as_of``."""
+        state = state.persist()
+        write_batch(state, f"{self.out}/state", batch_id)
+        write_batch(self.bias(state), f"{self.out}/bias", batch_id)
+        if as_of is not None:
+            save_ledgers(state.select("sensor_id", "entries"), f"{self.out}/ledgers", as_of)
+        state.unpersist()
 
     @staticmethod
     def bias(state: DataFrame) -> DataFrame:

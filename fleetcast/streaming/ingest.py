@@ -4,8 +4,9 @@ Polls are taken in ``(polled_at, poll_id)`` order.  An item is new when its
 sensor has no history yet or its time is after the newest time left by all
 earlier polls; that newest time is a running maximum over polls, so a
 micro-batch holding several polls is merged in one plan, exactly as if they had
-arrived one by one.  The per-sensor newest time is the stream's state, stored
-per batch next to the appended rows.
+arrived one by one.  The per-sensor newest time is the stream's state.  The first
+micro-batch takes it from the stored history; each writes all of it next to the
+appended rows, and reads what the one before it wrote, but no history.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from fleetcast.streaming.common import file_stream, read_batches, start, write_b
 NEW_ROWS = T.StructType(
     [T.StructField("sensor_id", T.StringType()), T.StructField("ts", T.TimestampNTZType())]
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
-    + [T.StructField("poll_id", T.LongType())]
+    + [T.StructField("poll_id", T.LongType()), T.StructField("polled_at", T.TimestampNTZType())]
 )
 MARKS = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("hwm", T.TimestampNTZType())])
 
@@ -43,9 +44,9 @@ def merge_polls(items: DataFrame, marks: DataFrame) -> DataFrame:
     new = j.filter(bound.isNull() | (F.col("ts") > bound))
     # Only the first poll carrying a time can add it; within that poll the later position wins.
     win = new.groupBy("sensor_id", "ts").agg(
-        F.max_by(F.struct(*MEASURES, "poll_id"), F.struct("pos")).alias("_v")
+        F.max_by(F.struct(*MEASURES, "poll_id", "polled_at"), F.struct("pos")).alias("_v")
     )
-    return win.select("sensor_id", "ts", *[F.col(f"_v.{m}").alias(m) for m in MEASURES], F.col("_v.poll_id").alias("poll_id"))
+    return win.select("sensor_id", "ts", "_v.*")
 
 
 class IngestStream:
@@ -61,16 +62,22 @@ class IngestStream:
         self.out = out
 
     def marks_before(self, batch_id: int) -> DataFrame:
-        base = self.history.groupBy("sensor_id").agg(F.max("ts").alias("hwm"))
-        later = read_batches(self.spark, f"{self.out}/marks", MARKS, before=batch_id)
-        return base.unionByName(later.drop("batch")).groupBy("sensor_id").agg(F.max("hwm").alias("hwm"))
+        """``sensor_id, hwm`` that the last batch before ``batch_id`` wrote; before the first one, from the history."""
+        written = read_batches(self.spark, f"{self.out}/marks", MARKS, before=batch_id)
+        last = written.agg(F.max("batch")).first()[0]
+        if last is None:
+            return self.history.groupBy("sensor_id").agg(F.max("ts").alias("hwm"))
+        return written.filter(F.col("batch") == last).drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         items = typed_items(batch, extra=("polled_at",))
-        new = merge_polls(items, self.marks_before(batch_id)).persist()
+        marks = self.marks_before(batch_id).persist()
+        new = merge_polls(items, marks).persist()
         write_batch(new, f"{self.out}/rows", batch_id)
-        write_batch(new.groupBy("sensor_id").agg(F.max("ts").alias("hwm")), f"{self.out}/marks", batch_id)
+        both = marks.unionByName(new.select("sensor_id", F.col("ts").alias("hwm")))
+        write_batch(both.groupBy("sensor_id").agg(F.max("hwm").alias("hwm")), f"{self.out}/marks", batch_id)
         new.unpersist()
+        marks.unpersist()
 
     def start(self, landing: str, checkpoint: str, trigger: dict | None = None, files_per_trigger: int = 1):
         src = file_stream(self.spark, landing, PAYLOADS, files_per_trigger)
@@ -79,9 +86,9 @@ class IngestStream:
     def new_rows(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/rows", NEW_ROWS)
 
-    def changed_sensors(self, batch_id: int) -> DataFrame:
-        """Sensors that received new rows in a micro-batch."""
-        return self.new_rows().filter(F.col("batch") == batch_id).select("sensor_id").distinct()
+    def added(self, batch_id: int) -> DataFrame:
+        """Rows that a micro-batch added."""
+        return self.new_rows().filter(F.col("batch") == batch_id).drop("batch")
 
     def result(self) -> DataFrame:
         """History after the last poll; ``is_new`` marks rows added by the stream."""

@@ -212,3 +212,32 @@ def status(t: dict, as_of) -> dict:
         step = ahead.get(s)
         out[s] = (*now, *station.get(s, (None,) * 5)[2:4], errors[-1] if errors else 0.0, ewma(errors), None if pd.isna(step) else step)
     return out
+
+
+def advance(sites, poll, tel, ledgers, as_of):
+    """Ledger bodies after one calibration with ``poll``."""
+    out = []
+    r = readings(tel, as_of=as_of)
+    r = r[r.temp.notna()]
+    for s in sites.itertuples():
+        body = ledgers[ledgers.sensor_id == s.sensor_id].body
+        data = []
+        if len(body):
+            try:
+                raw = json.loads(body.iloc[0])
+                data = [e for e in raw if isinstance(e, dict) and num(e.get("error")) is not None] if isinstance(raw, list) else []
+            except (ValueError, TypeError):
+                data = []
+        m = poll[poll.ID == s.station_id].sort_values("pos") if s.station_id is not None else poll.iloc[0:0]
+        if len(m):
+            o = m.iloc[0]
+            t = obs_time(o.DATE, o.TIME, s.tz or "Asia/Kolkata")
+            st = num(o.CURR_TEMP)
+            rs = r[r.sensor_id == s.sensor_id]
+            if t is not None and st is not None and len(rs):
+                local = nearest(rs, t).temp
+                minute = t.floor("min").strftime("%Y-%m-%d %H:%M")
+                if not any(e.get("date") == minute for e in data):
+                    data = (data + [{"date": minute, "error": float(np.rint((local - st) * 100) / 100)}])[-15:]
+        out.append((s.sensor_id, json.dumps(data)))
+    return pd.DataFrame(out, columns=["sensor_id", "body"])

@@ -1,15 +1,21 @@
 """Streams on rows made up for the test: resends without a temperature, and polls that are delivered again."""
 
 import datetime as dt
+import json
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.plans import calibration
 from fleetcast.sources.ledger import read_ledgers, save_ledgers
 from fleetcast.sources.schemas import LEDGER_FILES, SITES, STATION_FEED, TELEMETRY
+from fleetcast.sources.tables import load
 from fleetcast.streaming import keyed
 from fleetcast.streaming.bias import BiasStream
 from fleetcast.streaming.common import run_to_end
+from fleetcast.streaming.live import LiveCycle
+from tests import brute
 
 T0 = dt.datetime(2026, 1, 1, 10)
 
@@ -75,3 +81,63 @@ def test_calibration_cycles_carry_their_ledgers_on(spark, tmp_path):
     for as_of, errors in (("2026-01-01 10:20:00", [1.0]), ("2026-01-01 10:35:00", [1.0, 2.0]), ("2026-01-01 10:40:00", [1.0, 2.0])):
         found = calibration.run_calibration(spark, str(tmp_path), as_of=as_of, ledger_store=str(tmp_path / "ledgers")).first()
         assert [e.error for e in found.ledger] == errors
+
+
+def polled_items(poll) -> dict:
+    """Time and temperature of the usable items of a payload."""
+    try:
+        items = json.loads(poll.body)["items"] or []
+    except (TypeError, ValueError, KeyError):
+        return {}
+    timed = [i for i in items if isinstance(i, dict) and len(str(i.get("TimeStamp"))) == 19]
+    found = {pd.to_datetime(i["TimeStamp"], errors="coerce"): brute.num(i.get("CurrentTemperature")) for i in timed}
+    return {t: v for t, v in found.items() if not pd.isna(t)}
+
+
+def cycle_by_cycle(t: dict) -> pd.DataFrame:
+    """Snapshots of a loop that ingests, calibrates and forecasts at the end of each 5 minutes with polls."""
+    known, ledgers, out = t["telemetry"].assign(received_at=t["telemetry"].ts), t["ledger_files"], []
+    polls = t["live_payloads"].sort_values(["polled_at", "poll_id"])
+    for as_of, landed in polls.groupby(polls.polled_at.dt.floor("5min") + pd.Timedelta(minutes=5)):
+        changed = set()
+        for poll in landed.itertuples():
+            newest = known[known.sensor_id == poll.sensor_id].ts.max()
+            new = [(ts, v) for ts, v in polled_items(poll).items() if pd.isna(newest) or ts > newest]
+            if new:
+                rows = pd.DataFrame(new, columns=["ts", "temp"]).astype({"temp": float})
+                first = known.seq.max() + 1
+                rows = rows.assign(sensor_id=poll.sensor_id, seq=range(first, first + len(rows)), received_at=poll.polled_at)
+                known = pd.concat([known, rows])
+                changed.add(poll.sensor_id)
+        feed = t["feed"][t["feed"].fetched_at < as_of]
+        ledgers = brute.advance(t["sites"], feed[feed.poll_id == feed.poll_id.max()], known, ledgers, as_of)
+        bias = {s: v[0] for s, v in brute.calibrate(t["sites"], feed.iloc[:0], known, ledgers, as_of).items()}
+        out.append(brute.forecast(known[known.sensor_id.isin(changed)], as_of, bias).assign(snapshot_ts=as_of))
+    return pd.concat([snapshot for snapshot in out if len(snapshot)])
+
+
+@pytest.mark.parametrize("cuts", [[], ["2026-03-02 15:00:00"]], ids=["one batch", "two batches"])
+def test_live_loop_runs_every_cycle_of_a_batch(spark, root, tmp_path, cuts):
+    d = f"{root}/sf0.001"
+    names = ("telemetry", "sites", "ledger_files", "live_payloads", "station_feed", "live_feed")
+    t = {n: pd.read_parquet(f"{d}/{n}.parquet") for n in names}
+    exp = cycle_by_cycle(t | {"feed": pd.concat([t["station_feed"], t["live_feed"]])})
+
+    table = lambda n: load(spark, d, n)
+    live = LiveCycle(
+        spark, telemetry=table("telemetry"), sites=table("sites"), feed=lambda: table("station_feed").unionByName(table("live_feed")),
+        ledger_files=table("ledger_files"), out=str(tmp_path / "out"),
+    )
+    ends = ["2026-03-02", *cuts, "2026-03-03"]
+    parts = [table("live_payloads").where(F.col("polled_at").between(a, b)) for a, b in zip(ends, ends[1:])]
+    for n, part in enumerate(parts):
+        live.process(part, n)
+    if cuts:
+        live.process(parts[-1], len(cuts))  # delivered again
+    got = live.archive().toPandas()
+    both = exp.merge(got, on=["sensor_id", "snapshot_ts", "step"], suffixes=("_e", "_g"))
+    assert len(both) == len(exp) == len(got) and exp.snapshot_ts.nunique() > 5
+    assert (both.temp_knn_e - both.temp_knn_g).abs().max() < 1e-9
+    assert (both.corrected_temp_e - both.corrected_temp_g).abs().max() < 1e-9
+    newest = got[got.snapshot_ts == got.groupby("sensor_id").snapshot_ts.transform("max")]
+    assert len(live.published().toPandas()) == len(newest)
