@@ -3,7 +3,7 @@ cartesian product, no nested-loop join, no Python evaluation."""
 
 import pytest
 
-from fleetcast.plans import backtest, calibration, forecast, ingest, publish, readings, scoring, stations
+from fleetcast.plans import backtest, calibration, faults, forecast, ingest, new_sites, publish, readings, scoring, stations
 
 JOBS = [
     readings.read_history, readings.dedupe_keep_last, readings.high_water_mark, readings.latest_reading,
@@ -18,6 +18,8 @@ JOBS = [
     forecast.hourly_features, forecast.knn_neighbours,
     publish.export_forecast_json, publish.forecast_head, publish.curve_series, publish.status_summary,
     scoring.match_actuals, scoring.score_forecasts, scoring.forecast_error_by_step, scoring.forecast_revisions,
+    scoring.forecast_ranges, calibration.tune_calibration, stations.station_neighbour_check,
+    faults.remove_faulty_readings, new_sites.forecast_new_sites,
     scoring.forecast_freshness, backtest.backtest_forecasts, backtest.tune_neighbours,
 ]
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
