@@ -99,6 +99,22 @@ def test_backtest_days(spark, root):
         assert (m.corrected_temp_e - m.corrected_temp_g).abs().max() < 1e-9
 
 
+def test_backtest_accuracy_is_that_of_each_days_forecast(spark, root):
+    d = f"{root}/odd"
+    tel = pd.read_parquet(f"{d}/telemetry.parquet")
+    made = [brute.forecast(tel, at, {}, received_by=at) for at in map(pd.Timestamp, ("2026-02-10 23:59:59", "2026-02-11 23:59:59"))]
+    read = brute.hourly(brute.readings(tel)).rename(columns={"hour_ts": "forecast_ts", "temp": "actual"})
+    both = pd.concat(made).merge(read, on=["sensor_id", "forecast_ts"])
+    both = both.assign(knn=(both.temp_knn - both.actual).abs(), corrected=(both.corrected_temp - both.actual).abs())
+    exp = both.groupby("sensor_id").agg(n=("step", "size"), knn=("knn", "mean"), corrected=("corrected", "mean"))
+    got = {r.sensor_id: r for r in B.backtest_mae(spark, d, first_day="2026-02-10", last_day="2026-02-11").collect()}
+    assert got.keys() == set(exp.index) and len(exp)
+    for e in exp.itertuples():
+        r = got[e.Index]
+        assert (r.n, r.passes) == (e.n, e.corrected < 1.5)
+        assert (r.mae_knn, r.mae_corrected) == pytest.approx((e.knn, e.corrected), abs=1e-9)
+
+
 def test_tune_neighbours_agrees_with_backtest(spark, root):
     d = f"{root}/sf0.01"
     tune = {r.k: r for r in B.tune_neighbours(spark, d, first_day="2026-02-20", last_day="2026-02-22").collect()}
