@@ -249,10 +249,10 @@ def approx_reporting_sensors(spark: SparkSession, tables_dir: str, *, rsd: float
     """Per day: exact distinct landed rows and an approximate (HyperLogLog++)
     count of reporting sensors."""
     t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq").withColumn("day", day_of("ts"))
-    return t.groupBy("day").agg(
-        F.count_distinct("seq").alias("rows"),
-        F.approx_count_distinct("sensor_id", rsd).alias("sensors"),
-    )
+    # Apart from each other: counted in one aggregate, every distinct row would carry a sketch of its own.
+    rows = t.groupBy("day").agg(F.count_distinct("seq").alias("rows"), F.lit(None).cast("long").alias("sensors"))
+    sensors = t.groupBy("day").agg(F.lit(None).cast("long").alias("rows"), F.approx_count_distinct("sensor_id", rsd).alias("sensors"))
+    return rows.unionByName(sensors).groupBy("day").agg(F.max("rows").alias("rows"), F.max("sensors").alias("sensors"))
 
 
 FLEET_COVERAGE_DAILY_SQL = READINGS_CTE + """

@@ -30,3 +30,9 @@ def test_plan_has_no_pairs_or_python(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     found = [b for b in BANNED if b in plan]
     assert not found, f"{job.__name__}: {found}"
+
+
+def test_distinct_rows_carry_no_sketches(spark, sf0001):
+    plan = readings.approx_reporting_sensors(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    by_row = [line for line in plan.splitlines() if "Aggregate" in line and "keys=[day#" in line and ", seq#" in line.split("functions=")[0]]
+    assert by_row and not any("approx_count_distinct" in line for line in by_row)
