@@ -218,7 +218,9 @@ FROM per_ts GROUP BY sensor_id
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor: reloaded copies, resent readings and resends that changed the temperature."""
     t = _tel(spark, tables_dir).select("sensor_id", "ts", "seq", finite_or_null("temp").alias("temp"))
-    t = t.repartition("sensor_id", "ts")
+    # Nearly every row is a group of its own, so a task holds its whole part in memory; small parts keep that low.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 8
+    t = t.repartition(parts, "sensor_id", "ts")
     per_seq = t.groupBy("sensor_id", "ts", "seq").agg(F.count(F.lit(1)).alias("c"), F.first("temp").alias("temp"))
     per_ts = per_seq.groupBy("sensor_id", "ts").agg(
         F.sum("c").alias("rows"),
