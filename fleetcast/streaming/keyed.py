@@ -1,34 +1,30 @@
-"""Keyed incremental state with ``applyInPandasWithState``.
+"""Tables kept up to date by key as rows land.
 
 These streams must replace or merge values rather than add them: a resent
 reading replaces the earlier one of its time, a station observation keeps its
-first record.  Spark's streaming aggregates cannot retract a value, so each key
-keeps a small state (an hour's or a day's readings of a sensor, one
-observation's first record and poll ids) in the checkpointed state store, and
-every update emits the key's current row.  All updates are order-insensitive,
-so the result does not depend on how arrivals are grouped into micro-batches.
+first record.  Spark's streaming aggregates cannot retract a value.  So each
+micro-batch stores its rows by day, then takes the keys that it touched anew from
+all stored rows of these days and writes them as new versions.  Only rows of the
+days at hand are read, no task holds more than a share of them, and the result
+does not depend on how arrivals are grouped into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetcast.functions import day_of, finite_or_null, floor_hour
-from fleetcast.operators.readings import latest_usable
+from fleetcast.functions import day_of, floor_hour
+from fleetcast.operators.readings import keep_last, latest_usable
+from fleetcast.plans.stations import observations
 from fleetcast.sources.schemas import MEASURES, STATION_FEED, TELEMETRY
 from fleetcast.sources.station_feed import type_feed
 from fleetcast.streaming.common import file_stream, newest_version, read_batches, start, write_batch
 
-JSON_STATE = T.StructType([T.StructField("json", T.StringType())])
-
 HOURLY = T.StructType(
     [T.StructField("sensor_id", T.StringType()), T.StructField("hour_ts", T.TimestampNTZType())]
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
@@ -58,76 +54,44 @@ OBSERVATION = T.StructType(
 )
 
 
-def _micros(s: pd.Series) -> pd.Series:
-    return s.astype("datetime64[us]").astype("int64")
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
-
-
-def _newest_by_time(batches: Iterator[pd.DataFrame], state: GroupState, columns: list[str]) -> dict[str, list]:
-    """The key's readings as {ts micros: [seq, *columns]}, each time's with the largest seq, kept in the state."""
-    readings = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for ts, seq, *vals in zip(_micros(pdf["ts"]), pdf["seq"], *[pdf[c] for c in columns]):
-            k = str(int(ts))
-            if k not in readings or int(seq) > readings[k][0]:
-                readings[k] = [int(seq), *[_none(v) for v in vals]]
-    state.update((json.dumps(readings),))
-    return readings
-
+def hour_means(rows: DataFrame) -> DataFrame:
+    """The means of each hour; ``n`` is 0 while it has no temperature."""
+    last = keep_last(rows, ["seq", *MEASURES], keys=("sensor_id", "hour_ts", "ts"), clean=MEASURES)
+    return last.groupBy("sensor_id", "hour_ts").agg(*[F.avg(m).alias(m) for m in MEASURES], F.count("temp").alias("n"))
 
-def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The hour's means."""
-    readings = _newest_by_time(batches, state, MEASURES)
-    cols = list(zip(*[r[1:] for r in readings.values()]))
-    means = [float(np.mean([v for v in c if v is not None])) if any(v is not None for v in c) else None for c in cols]
-    n = sum(1 for r in readings.values() if r[1] is not None)
-    yield pd.DataFrame([[key[0], key[1], *means, n]], columns=HOURLY.names)
 
-
-def _update_status(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The day's newest usable reading, or nulls while there is none."""
-    readings = _newest_by_time(batches, state, ["temp", "humidity"])
-    ts = max((int(t) for t, r in readings.items() if r[1] is not None), default=None)
-    row = [pd.NaT, None, None] if ts is None else [pd.Timestamp(ts, unit="us"), *readings[str(ts)][1:]]
-    yield pd.DataFrame([[*key, *row]], columns=STATUS.names).astype({"temp": float, "humidity": float, "ts": "datetime64[us]"})
-
-
-def _update_observation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the first record [poll_id, pos, temp, humidity, name, lat, lon] and the poll ids seen."""
-    st = json.loads(state.get[0]) if state.exists else {"first": None, "polls": []}
-    polls = set(st["polls"])
-    first = st["first"]
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            polls.add(int(r.poll_id))
-            cand = [int(r.poll_id), int(r.pos), _none(r.temp), _none(r.humidity), r.name, _none(r.lat), _none(r.lon)]
-            if first is None or (cand[0], cand[1]) < (first[0], first[1]):
-                first = cand
-    state.update((json.dumps({"first": first, "polls": sorted(polls)}),))
-    yield pd.DataFrame(
-        [[key[0], key[1], first[2], first[3], first[4], first[5], first[6], first[0], len(polls)]],
-        columns=OBSERVATION.names,
-    )
+def day_status(rows: DataFrame) -> DataFrame:
+    """Each day's newest usable reading, or nulls while there is none."""
+    last = keep_last(rows, ["seq", "temp", "humidity"], keys=("sensor_id", "day", "ts"))
+    newest = F.max(F.when(F.col("temp").isNotNull(), F.struct("ts", "temp", "humidity"))).alias("_r")
+    return last.groupBy("sensor_id", "day").agg(newest).select("sensor_id", "day", "_r.*")
 
 
 class KeyedStream:
-    """A file stream folded into per-key state; every update of a key is
-    written as a new version of its row."""
-
-    def __init__(self, spark: SparkSession, out: str, keys: list[str], schema: T.StructType):
-        self.spark, self.out, self.keys, self.schema = spark, out, keys, schema
-
-    def _sink(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.out, batch_id)
-
-    def start_from(self, updates: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return start(updates.writeStream.outputMode("update").foreachBatch(self._sink), checkpoint=checkpoint, trigger=trigger)
+    """A file stream folded by key: ``fold`` makes one row for each of ``keys`` from its rows, which have the time ``ts``."""
+
+    def __init__(
+        self, spark: SparkSession, out: str, keys: list[str], schema: T.StructType, fold: Callable[[DataFrame], DataFrame], ts: str = "ts"
+    ):
+        self.spark, self.out, self.keys, self.schema, self.fold, self.ts = spark, out, keys, schema, fold, ts
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        dated = rows.withColumn("part", F.coalesce(day_of(self.ts), F.lit("1970-01-01").cast("date")))
+        write_batch(dated.hint("rebalance", "part"), f"{self.out}/rows", batch_id, by=("part",))
+        stored = read_batches(self.spark, f"{self.out}/rows", dated.schema).filter(F.col("batch") <= batch_id)
+        touched = stored.filter(F.col("batch") == batch_id).select("part", *self.keys).distinct().persist()
+        parts = [r[0] for r in touched.select("part").distinct().collect()]
+        asked = touched.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        found = self.fold(stored.filter(F.col("part").isin(parts)).join(asked, same, "left_semi"))
+        write_batch(found.select(*self.schema.names), f"{self.out}/versions", batch_id)
+        touched.unpersist()
+
+    def start_from(self, rows: DataFrame, checkpoint: str, trigger: dict | None = None):
+        return start(rows.writeStream.foreachBatch(self.process), checkpoint=checkpoint, trigger=trigger)
 
     def current(self) -> DataFrame:
-        return newest_version(read_batches(self.spark, self.out, self.schema), self.keys)
+        return newest_version(read_batches(self.spark, f"{self.out}/versions", self.schema), self.keys)
 
 
 class StatusStream(KeyedStream):
@@ -140,37 +104,28 @@ def hourly_means_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     """Hourly means maintained as telemetry lands, late and resent rows included."""
     src = file_stream(spark, landing, TELEMETRY)
     rows = src.select("sensor_id", floor_hour("ts").alias("hour_ts"), "ts", "seq", *MEASURES)
-    upd = rows.groupBy("sensor_id", "hour_ts").applyInPandasWithState(
-        _update_hour, HOURLY, JSON_STATE, "Update", GroupStateTimeout.NoTimeout
-    )
-    ks = KeyedStream(spark, out, ["sensor_id", "hour_ts"], HOURLY)
-    return ks, ks.start_from(upd, checkpoint, trigger)
+    ks = KeyedStream(spark, out, ["sensor_id", "hour_ts"], HOURLY, hour_means)
+    return ks, ks.start_from(rows, checkpoint, trigger)
 
 
 def status_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None):
     """Each sensor's newest usable reading as telemetry lands.
 
-    The state holds a day of a sensor's readings under one key: a resend without a temperature makes its time unusable, and
-    the newest reading left takes its place."""
+    A row is kept for each day of a sensor: a resend without a temperature makes its time unusable, and the newest reading
+    left takes its place."""
     src = file_stream(spark, landing, TELEMETRY)
-    rows = src.select("sensor_id", day_of("ts").alias("day"), "ts", "seq", finite_or_null("temp").alias("temp"), "humidity")
-    upd = rows.groupBy("sensor_id", "day").applyInPandasWithState(
-        _update_status, STATUS, JSON_STATE, "Update", GroupStateTimeout.NoTimeout
-    )
-    ks = StatusStream(spark, out, ["sensor_id", "day"], STATUS)
-    return ks, ks.start_from(upd, checkpoint, trigger)
+    rows = src.select("sensor_id", day_of("ts").alias("day"), "ts", "seq", "temp", "humidity")
+    ks = StatusStream(spark, out, ["sensor_id", "day"], STATUS, day_status)
+    return ks, ks.start_from(rows, checkpoint, trigger)
 
 
 def station_feed_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None):
     """The deduplicated station observation history, one feed poll after another."""
     src = file_stream(spark, landing, STATION_FEED)
     typed = type_feed(src).filter(F.col("station_id").isNotNull() & F.col("obs_ts").isNotNull())
-    rows = typed.select("station_id", "obs_ts", "poll_id", "pos", "temp", "humidity", "name", "lat", "lon")
-    upd = rows.groupBy("station_id", "obs_ts").applyInPandasWithState(
-        _update_observation, OBSERVATION, JSON_STATE, "Update", GroupStateTimeout.NoTimeout
-    )
-    ks = KeyedStream(spark, out, ["station_id", "obs_ts"], OBSERVATION)
-    return ks, ks.start_from(upd, checkpoint, trigger)
+    rows = typed.select("station_id", "obs_ts", "poll_id", "pos", "fetched_at", "temp", "humidity", "name", "lat", "lon")
+    ks = KeyedStream(spark, out, ["station_id", "obs_ts"], OBSERVATION, observations, ts="obs_ts")
+    return ks, ks.start_from(rows, checkpoint, trigger)
 
 
 STATION_TRIGGER = {"processingTime": "15 minutes"}

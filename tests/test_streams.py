@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcast.functions import floor_hour
 from fleetcast.plans import calibration
 from fleetcast.sources.ledger import read_ledgers, save_ledgers
 from fleetcast.sources.schemas import LEDGER_FILES, SITES, STATION_FEED, TELEMETRY
@@ -36,9 +37,38 @@ def test_status_falls_back_when_the_newest_reading_loses_its_temperature(spark,
         status, query = keyed.status_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
         run_to_end(query)
         seen.append({r.sensor_id: r.temp for r in status.current().collect()})
+        # No state beside the stored rows, which tasks read in parts.
+        assert query.lastProgress is None or not query.lastProgress.stateOperators
     assert seen == [{"a": 21.0}, {"a": 20.0, "b": 1.0}, {"a": 19.0}]
 
 
+def test_hourly_stream_reads_only_the_days_that_a_batch_touches(spark, tmp_path):
+    rows = lambda readings: spark.createDataFrame(readings, TELEMETRY).withColumn("hour_ts", floor_hour("ts"))
+    folded = []
+
+    def fold(stored):
+        folded.append(stored.count())
+        return keyed.hour_means(stored)
+
+    hours = keyed.KeyedStream(spark, str(tmp_path / "out"), ["sensor_id", "hour_ts"], keyed.HOURLY, fold)
+    late = rows([reading(4, 5, None), reading(3, 5, 21.0), reading(5, 1440, 30.0)])
+    for batch_id, batch in ((0, rows([reading(1, 0, 20.0), reading(2, 2880, 25.0), reading(3, 5, 21.0)])), (1, late), (1, late)):
+        hours.process(batch, batch_id)
+    assert folded == [3, 5, 5]
+    assert {r.hour_ts.day: (r.temp, r.n) for r in hours.current().collect()} == {1: (20.0, 1), 2: (30.0, 1), 3: (25.0, 1)}
+
+
+def test_station_feed_keeps_first_records_when_polls_come_again(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for polls in ([2, 3], [1, 2]):
+        spark.createDataFrame([poll(i) for i in polls], STATION_FEED).coalesce(1).write.mode("append").parquet(landing)
+        stream, query = keyed.station_feed_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        run_to_end(query)
+    assert sorted((r.first_poll_id, r.polls) for r in stream.current().collect()) == [(1, 1), (2, 1), (3, 1)]
+    stored = spark.read.parquet(str(tmp_path / "out" / "rows"))
+    assert stored.where("part = date'2026-01-01'").count() == 4
+
+
 def poll(poll_id, station="S"):
     """One record of a station whose observation is as old as the poll; times in the feed are UTC."""
     at = T0 + dt.timedelta(minutes=15 * poll_id)
