@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from fleetcast.operators import knn
 from fleetcast.plans import backtest as B
 from fleetcast.plans import calibration as C
 from fleetcast.plans import forecast as FC
@@ -200,3 +201,25 @@ def test_new_sites_are_forecast_from_their_station(spark, root, which):
     for key, (at, temp, station, km) in exp.items():
         assert (got[key].forecast_ts, got[key].station_id) == (at, station)
         assert (got[key].temp_knn, got[key].distance_km) == pytest.approx((temp, km), abs=1e-6)
+
+
+def hourly_readings(spark, days: int):
+    """A reading made up for the test at each hour of ``days`` days from 2026-01-20 on; the first hour's is sent again later."""
+    rows = [("s", pd.Timestamp("2026-01-20") + pd.Timedelta(hours=h), h, float(h * h % 31)) for h in range(24 * days)]
+    rows = [(*r, r[1]) for r in rows] + [("s", rows[0][1], len(rows), 50.0, pd.Timestamp("2026-01-22 05:00:00"))]
+    columns = "sensor_id string, ts timestamp_ntz, seq long, temp double, received_at timestamp_ntz"
+    return spark.createDataFrame(pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")]), columns)
+
+
+def test_search_at_many_times_equals_a_search_for_each(spark):
+    hours = B.replay_hours(hourly_readings(spark, 20))
+    times = [pd.Timestamp("2026-01-20 23:59:59"), pd.Timestamp("2026-01-31 10:20:00"), pd.Timestamp("2026-02-08 23:59:59")]
+    asked = spark.createDataFrame(pd.DataFrame({"sensor_id": "s", "as_of": times}), "sensor_id string, as_of timestamp_ntz")
+    cols = ["step", "rank", "neighbour_ts", "distance", "temp"]
+    got = knn.neighbours_at(hours, asked, k=7, horizon=48).toPandas()
+    for t in times:
+        seen = hours.where(f"since <= TIMESTAMP_NTZ '{t}' AND until > TIMESTAMP_NTZ '{t}'")
+        exp = FC.neighbour_search(seen, as_of=t, k=7, prune=False)[1].toPandas()[cols].sort_values(["step", "rank"])
+        own = got[got.as_of == t].sort_values(["step", "rank"])
+        assert len(own) == 48 * 7 and set(own.last_hour) == {seen.agg({"hour_ts": "max"}).first()[0]}
+        pd.testing.assert_frame_equal(own[cols].reset_index(drop=True), exp.reset_index(drop=True), check_exact=False, atol=2e-9)
