@@ -211,6 +211,14 @@ def hourly_readings(spark, days: int):
     return spark.createDataFrame(pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")]), columns)
 
 
+def test_replays_keep_one_row_for_each_state_of_an_hour(spark):
+    hours = B.replay_hours(hourly_readings(spark, 4)).toPandas()
+    assert len(hours) == 4 * 24 + 1
+    first = hours[hours.hour_ts == pd.Timestamp("2026-01-20")].sort_values("since")
+    assert list(first.temp) == [0.0, 50.0]
+    assert list(first.until) == [pd.Timestamp("2026-01-22"), pd.Timestamp("2026-03-01")]
+
+
 def test_search_at_many_times_equals_a_search_for_each(spark):
     hours = B.replay_hours(hourly_readings(spark, 20))
     times = [pd.Timestamp("2026-01-20 23:59:59"), pd.Timestamp("2026-01-31 10:20:00"), pd.Timestamp("2026-02-08 23:59:59")]
