@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcast.operators import knn
 from fleetcast.plans import backtest as B
@@ -225,6 +226,7 @@ def test_search_at_many_times_equals_a_search_for_each(spark):
     asked = spark.createDataFrame(pd.DataFrame({"sensor_id": "s", "as_of": times}), "sensor_id string, as_of timestamp_ntz")
     cols = ["step", "rank", "neighbour_ts", "distance", "temp"]
     got = knn.neighbours_at(hours, asked, k=7, horizon=48).toPandas()
+    assert knn.neighbours_at(hours, asked, k=7, horizon=48).select(F.spark_partition_id()).distinct().count() > 1
     for t in times:
         seen = hours.where(f"since <= TIMESTAMP_NTZ '{t}' AND until > TIMESTAMP_NTZ '{t}'")
         exp = FC.neighbour_search(seen, as_of=t, k=7, prune=False)[1].toPandas()[cols].sort_values(["step", "rank"])
