@@ -254,6 +254,18 @@ def test_edited_passages_are_found(spark):
     assert min(share.values()) >= 0.9, share
 
 
+def test_every_passage_at_the_least_similarity_is_found(spark):
+    """Passages of invented words, every fifth or sixth one replaced, so that at most five equal words follow each other."""
+    r = random.Random(15)
+    some = lambda n: [f"s{r.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(200):
+        passage = some(60)
+        edited = [w if n % (5 + i % 2) else "new" + w for n, w in enumerate(passage, 1)]
+        rows += [(2 * i, " ".join(some(30) + passage + some(30))), (2 * i + 1, " ".join(some(20) + edited + some(9)))]
+    assert set(spans_found(spark, rows)) == {(2 * i + 1, 2 * i) for i in range(200)}
+
+
 def test_copies_with_edits_of_their_own_are_found(spark):
     """Forty copies of an invented passage, each with every 12th word replaced by one of its own."""
     r = random.Random(14)
