@@ -4,12 +4,15 @@ A token is a word or a text's end.  Before each token, the model attends to the
 subword ids, and mixes a few spelling chains accordingly.  A chain gives the probability of each subword after the last one
 of the same word, so a token's probability is the product over its subwords, summed over the chains.
 
-The chains are learned from the subwords by expectation maximisation, one mixture weight per text; the attention is then
-trained by gradient descent to weight them before each token."""
+Learning takes rounds.  In each, any number of tasks go over their own texts with the same model: they count subwords by
+chain, each text by how well the chains fit it, and train the attention by gradient descent to weight the chains before each
+token.  The next model has the chains of all counts together and the mean of the attention's weights."""
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +31,10 @@ WINDOW, SCORED = 24, 16
 PRIOR = 5.0
 #: Windows in a training step and in a scoring step.
 BATCH = 256
+#: A task with fewer training steps in its texts goes over them again, up to so many.
+STEPS = 30
+#: Runs of rows are added up side by side, one row of each at a time, but for what is longer than this.
+SHORT = 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,6 +44,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in pairs}
 
 
+def sums(table: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the table's rows that ``rows`` lists, one for each run of the list; ``starts`` holds where the runs begin."""
+    sizes = np.diff(np.append(starts, len(rows)))
+    order = np.argsort(-sizes, kind="stable")
+    begins, out = starts[order], np.zeros((len(starts), table.shape[1]), table.dtype)
+    longer = len(starts) - np.cumsum(np.bincount(np.minimum(sizes, SHORT + 1), minlength=SHORT + 2))
+    for i, n in enumerate(longer[:SHORT]):
+        out[:n] += table.take(rows[begins[:n] + i], 0)
+    for j in range(longer[SHORT]):
+        out[j] += table.take(rows[begins[j] + SHORT : begins[j] + sizes[order[j]]], 0).sum(0)
+    found = np.empty_like(out)
+    found[order] = out
+    return found
+
+
 @dataclass
 class Spelling:
     """Words as chains of symbols: the steps ``before * SYMBOLS + after`` of all words, and where each word's start."""
@@ -66,12 +88,35 @@ class Spelling:
 
     def total(self, table: np.ndarray) -> np.ndarray:
         """For each word the sum of the table's rows of its steps."""
-        return np.add.reduceat(table[self.steps], self.starts)
+        return sums(table, self.steps, self.starts)
 
     def mean(self, table: np.ndarray) -> np.ndarray:
         """For each word the mean of the table's rows of its subwords."""
-        sizes = np.diff(np.append(self.starts, len(self.steps)))[:, None]
-        return np.add.reduceat(table[self.steps // SYMBOLS], self.starts) / sizes.astype(np.float32)
+        return sums(table, self.steps // SYMBOLS, self.starts) / np.diff(np.append(self.starts, len(self.steps)))[:, None].astype(np.float32)
+
+
+@dataclass
+class Texts:
+    """Texts laid end to end, each with its end: the places of their words in ``spelled``, and each text's number of tokens.
+
+    ``before`` holds the last token before each one of ``after``; a text's first token follows the text's start."""
+
+    spelled: Spelling
+    before: np.ndarray
+    after: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, spelled: Spelling, sizes: np.ndarray) -> Texts:
+        """From the places of all words, text after text, and each text's number of words."""
+        lengths, n = sizes + 1, len(spelled.starts) - 2
+        ends = np.cumsum(lengths)
+        before, after = np.full(ends[-1], n), np.full(ends[-1], n + 1)
+        inner = np.ones(ends[-1], bool)
+        inner[ends - 1] = False
+        after[inner] = codes
+        before[1:][inner[:-1]] = codes
+        return cls(spelled, before, after, lengths)
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +127,11 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin + turn * SCORED, begin, begin + np.repeat(lengths, counts)
 
 
+def seen_before(before: np.ndarray, first: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The tokens in each window; places ahead of a text repeat its start."""
+    return before[np.clip(first[:, None] + np.arange(SCORED - WINDOW, SCORED), begin[:, None], len(before) - 1)]
+
+
 class AttentionModel:
     """Tables by symbol for queries, keys, values and the last token's own say, and the chains' log probabilities."""
 
@@ -91,46 +141,76 @@ class AttentionModel:
         shapes = {"tokens": (SYMBOLS, 3 * WIDTH + CHAINS), "out": (WIDTH, CHAINS), "near": (WINDOW,), "bias": (CHAINS,)}
         self.weights = {name: draw.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
         self.chains = np.full((SYMBOLS**2, CHAINS), -np.log(SYMBOLS), np.float32)
+        #: The chains' shares in the texts, once there are any.
+        self.shares: np.ndarray | None = None
 
-    def fit(self, texts: list[list[str]], rounds: int = 12, turns: int = 300) -> AttentionModel:
+    @property
+    def rows(self) -> int:
+        """Number of rows that ``study`` returns."""
+        return SYMBOLS**2 + 2 + sum(w.size for w in self.weights.values()) // CHAINS
+
+    def fit(self, texts: list[list[str]], rounds: int = 12) -> AttentionModel:
         """Learn from texts, given as lists of words.  Without any, every subword stays equally likely."""
         if not texts:
             return self
         words = sorted({w for t in texts for w in t})
         codes = {w: i for i, w in enumerate(words)}
-        before = np.concatenate([[len(words), *(codes[w] for w in t)] for t in texts])
-        after = np.concatenate([[*(codes[w] for w in t), len(words) + 1] for t in texts])
-        lengths = np.array([len(t) + 1 for t in texts])
-        spelled = Spelling.of(words, self.ranks)
-        self._fit_chains(spelled, after, lengths, rounds)
-        self._fit_attention(spelled, before, after, lengths, turns)
+        places = np.array([codes[w] for t in texts for w in t], np.int64)
+        laid = Texts.of(places, Spelling.of(words, self.ranks), np.array([len(t) for t in texts]))
+        for _ in range(rounds):
+            self.learn(self.study([laid]))
         return self
 
-    def _fit_chains(self, spelled: Spelling, tokens: np.ndarray, lengths: np.ndarray, rounds: int) -> None:
-        picked = spelled.pick(tokens)
-        steps, sizes = picked.steps, np.diff(np.append(picked.starts, len(picked.steps)))
-        text = np.repeat(np.repeat(np.arange(len(lengths)), lengths), sizes)
-        general = np.bincount(steps % SYMBOLS, minlength=SYMBOLS) + 1.0
-        general = np.tile(general / general.sum(), (SYMBOLS, 1))
+    def study(self, parts: Iterable[Texts]) -> np.ndarray:
+        """What a round takes from some texts, as rows of one number for each chain.
 
-        def smoothed(weights: np.ndarray | None, prior: np.ndarray) -> np.ndarray:
-            seen = np.bincount(steps, weights, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS) + PRIOR * prior
-            return seen / seen.sum(1, keepdims=True)
+        The rows of different texts are to be added up and given to ``learn``."""
+        seen, shares, trained = np.zeros((CHAINS, SYMBOLS**2)), np.zeros(CHAINS), 0
+        own, draw = copy(self), np.random.default_rng(0)
+        own.weights = {name: w.copy() for name, w in self.weights.items()}
+        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
+        for part in parts:
+            likely, sizes = part.spelled.total(self.chains), np.diff(np.append(part.spelled.starts, len(part.spelled.steps)))
+            text = np.repeat(np.arange(len(part.lengths)), part.lengths)
+            if self.shares is None:
+                member = draw.dirichlet(np.full(CHAINS, 0.1), len(part.lengths))
+            else:
+                member = np.stack([np.bincount(text, likely[part.after, m], len(part.lengths)) for m in range(CHAINS)], 1)
+                member += np.log(self.shares + 1e-9)
+                member = np.exp(member - member.max(1, keepdims=True))
+                member /= member.sum(1, keepdims=True)
+                trained = own._train(part, likely, moments, trained)
+            for m in range(CHAINS):
+                times = np.bincount(part.after, member[text, m], len(sizes))
+                seen[m] += np.bincount(part.spelled.steps, np.repeat(times, sizes), SYMBOLS**2)
+            shares += member.sum(0)
+        weights = np.concatenate([w.ravel() for w in own.weights.values()]).reshape(-1, CHAINS) * float(trained)
+        return np.concatenate([seen.T, [shares, np.full(CHAINS, float(trained))], weights])
 
-        shared = smoothed(None, general)
-        member = np.random.default_rng(0).dirichlet(np.full(CHAINS, 0.1), len(lengths))
-        for _ in range(rounds):
-            self.chains = np.log(np.stack([smoothed(member[text, m], shared).ravel() for m in range(CHAINS)], 1)).astype(np.float32)
-            fit = np.stack([np.bincount(text, self.chains[steps, m], len(lengths)) for m in range(CHAINS)], 1)
-            fit += np.log(member.mean(0) + 1e-9)
-            member = np.exp(fit - fit.max(1, keepdims=True))
-            member /= member.sum(1, keepdims=True)
-
-    def _attend(self, tokens: np.ndarray, before: np.ndarray, first: np.ndarray, begin: np.ndarray) -> tuple:
-        """Mixture weights before each scored token of a batch of windows, and what led to them."""
+    def learn(self, found: np.ndarray) -> None:
+        """Take over what a round found in all texts together."""
+        seen, shares, trained, weights = np.split(found, np.cumsum([SYMBOLS**2, 1, 1]))
+        if not shares.any():
+            return
+
+        def smoothed(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+            counts = counts.reshape(SYMBOLS, SYMBOLS) + PRIOR * prior
+            return counts / counts.sum(1, keepdims=True)
+
+        every = seen.sum(1)
+        general = every.reshape(SYMBOLS, SYMBOLS).sum(0) + 1.0
+        shared = smoothed(every, np.tile(general / general.sum(), (SYMBOLS, 1)))
+        self.chains = np.log(np.stack([smoothed(column, shared).ravel() for column in seen.T], 1)).astype(np.float32)
+        self.shares = shares[0] / shares.sum()
+        if trained[0, 0]:
+            parts = np.split((weights / trained[0, 0]).ravel(), np.cumsum([w.size for w in self.weights.values()])[:-1])
+            self.weights = {name: part.reshape(w.shape).astype(np.float32) for (name, w), part in zip(self.weights.items(), parts)}
+
+    def _attend(self, rows: np.ndarray, first: np.ndarray, begin: np.ndarray) -> tuple:
+        """Mixture weights before each scored token of a batch of windows, and what led to them.
+
+        ``rows`` holds the table's row of each token in the windows."""
         places = first[:, None] + np.arange(SCORED - WINDOW, SCORED)
-        seen = before[np.clip(places, begin[:, None], len(before) - 1)]
-        rows = tokens[seen]
         q, own = rows[:, WINDOW - SCORED :, :WIDTH], rows[:, WINDOW - SCORED :, 3 * WIDTH :]
         k, v = rows[..., WIDTH : 2 * WIDTH], rows[..., 2 * WIDTH : 3 * WIDTH]
         scores = np.matmul(q, k.transpose(0, 2, 1))
@@ -144,46 +224,50 @@ class AttentionModel:
         mix = context @ self.weights["out"] + own + self.weights["bias"]
         np.exp(np.minimum(mix, 60, out=mix), out=mix)
         mix /= mix @ np.ones((CHAINS, 1), np.float32)
-        return mix, context, scores, total, (q, k, v), seen, away
+        return mix, context, scores, total, (q, k, v), away
 
-    def _fit_attention(self, spelled: Spelling, before: np.ndarray, after: np.ndarray, lengths: np.ndarray, turns: int) -> None:
-        likely = spelled.total(self.chains)
-        first, begin, end = windows(lengths)
-        draw = np.random.default_rng(0)
-        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
-        for turn in range(1, turns + 1):
-            batch = draw.integers(0, len(first), min(BATCH, len(first)))
-            around = first[batch][:, None] + np.arange(SCORED - WINDOW, SCORED)
-            words = np.unique(before[np.clip(around, begin[batch][:, None], len(before) - 1)])
-            part, place = spelled.pick(words), np.zeros(len(spelled.starts), np.int64)
-            place[words] = np.arange(len(words))
-            found = self._attend(part.mean(self.weights["tokens"]), place[before], first[batch], begin[batch])
-            mix, context, scores, total, (q, k, v), seen, away = found
+    def _train(self, part: Texts, likely: np.ndarray, moments: dict[str, tuple[np.ndarray, np.ndarray]], trained: int) -> int:
+        """Train the attention on all windows of some texts, after ``trained`` steps on others; the number of steps by then."""
+        first, begin, end = windows(part.lengths)
+        count = -(-len(first) // BATCH)
+        for turn in range(trained + 1, trained + 1 + max(count, STEPS - trained)):
+            batch = slice(turn % count, None, count)
+            seen = seen_before(part.before, first[batch], begin[batch])
+            # The words of the batch, and where each one's places begin among the sorted ones.
+            order = np.argsort(seen, axis=None)
+            words = seen.ravel()[order]
+            begins = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            words, place = words[begins], np.empty(seen.size, np.int64)
+            place[order] = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, seen.size)))
+            picked = part.spelled.pick(words)
+            rows = picked.mean(self.weights["tokens"])[place.reshape(seen.shape)]
+            mix, context, scores, total, (q, k, v), away = self._attend(rows, first[batch], begin[batch])
             scores /= total
-            sizes = np.diff(np.append(part.starts, len(part.steps)))
             places = first[batch][:, None] + np.arange(SCORED)
             inside = places < end[batch][:, None]
-            truth = likely[after[np.minimum(places, len(after) - 1)]]
+            truth = likely[part.after[np.minimum(places, len(part.after) - 1)]]
             truth = mix * np.exp(truth - truth.max(2, keepdims=True))
-            error = (mix - truth / truth.sum(2, keepdims=True)) * inside[..., None] / inside.sum()
+            error = (mix - truth / truth.sum(2, keepdims=True)) * (inside / np.float32(inside.sum()))[..., None]
             to_context = error @ self.weights["out"].T
             to_scores = to_context @ v.transpose(0, 2, 1)
             to_scores = scores * (to_scores - (scores * to_scores).sum(2, keepdims=True))
-            slope = np.zeros((*seen.shape, 3 * WIDTH + CHAINS))
+            slope = np.zeros((*seen.shape, 3 * WIDTH + CHAINS), np.float32)
             slope[:, WINDOW - SCORED :, :WIDTH] = to_scores @ k
             slope[..., WIDTH : 2 * WIDTH] = to_scores.transpose(0, 2, 1) @ q
             slope[..., 2 * WIDTH : 3 * WIDTH] = scores.transpose(0, 2, 1) @ to_context
             slope[:, WINDOW - SCORED :, 3 * WIDTH :] = error
-            slopes = {"out": np.einsum("bsw,bsc->wc", context, error), "bias": error.sum((0, 1))}
+            slopes = {"out": context.reshape(-1, WIDTH).T @ error.reshape(-1, CHAINS), "bias": error.sum((0, 1))}
             slopes["near"] = np.bincount(np.maximum(away, 0).ravel(), (to_scores.sum(0) * (away >= 0)).ravel(), WINDOW)
-            share = [np.bincount(seen.ravel(), column, len(sizes)) for column in slope.reshape(seen.size, -1).T]
-            spread = np.repeat(np.stack(share, 1) / sizes[:, None], sizes, 0)
-            slopes["tokens"] = np.stack([np.bincount(part.steps // SYMBOLS, column, SYMBOLS) for column in spread.T], 1)
+            share = sums(slope.reshape(seen.size, -1), order, begins)
+            sizes = np.diff(np.append(picked.starts, len(picked.steps)))
+            spread, symbols = np.repeat(np.ascontiguousarray(share.T, float) / sizes, sizes, 1), picked.steps // SYMBOLS
+            slopes["tokens"] = np.stack([np.bincount(symbols, column, SYMBOLS) for column in spread], 1)
             for name, slope in slopes.items():
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 self.weights[name] -= (0.02 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)).astype(np.float32)
+        return turn
 
     def by_chain(self, spelled: Spelling) -> tuple[np.ndarray, np.ndarray]:
         """Each word's log probability in each chain, and the chains' shares in the word, which add up to one."""
@@ -203,7 +287,8 @@ class AttentionModel:
         out = np.empty(len(after))
         for i in range(0, len(first), BATCH):
             batch = slice(i, i + BATCH)
-            mix = self._attend(tokens, before, first[batch], begin[batch])[0]
+            rows = tokens[seen_before(before, first[batch], begin[batch])]
+            mix = self._attend(rows, first[batch], begin[batch])[0]
             places = first[batch][:, None] + np.arange(SCORED)
             inside = places < end[batch][:, None]
             places, mix = places[inside], mix[inside]

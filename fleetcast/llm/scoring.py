@@ -2,12 +2,13 @@
 
 Texts are dealt out in slices of a few MB.  A slice counts its own words first; the counts of a word then meet from all
 slices, and each slice gets back those of its words.  So however common a word is, it is one row per slice.  The attention
-model learns from a bounded sample; the counts are those of every text to learn from, and give each of the model's chains its
-own share of the corpus's words beside those it can spell."""
+model and the counts both learn from every text to learn from; the counts give each of the model's chains its own share of the
+corpus's words beside those it can spell."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.attention import CHAINS, AttentionModel, Spelling, read_ranks
+from fleetcast.llm.attention import CHAINS, AttentionModel, Spelling, Texts, read_ranks
 from fleetcast.llm.corpus import table
 from fleetcast.session import run_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SLICE_BYTES = 8 << 20
-#: The attention model is trained on so many characters each of so many texts.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 1600
+#: The last round of training goes over all texts to learn from.  Each one before takes an eighth of the next one's texts, or
+#: so many bytes where that is more: it only has to find out what the chains stand for.
+ROUNDS, GROWTH, LEAST_BYTES = 5, 8, 4 << 20
+#: Texts are studied together up to about so many bytes.
+PART_BYTES = 4 << 20
 #: Weight of the corpus's words against spelled ones.
 SEEN = 0.7
 #: Stands for a text's end among the fingerprints of words.
@@ -51,20 +55,46 @@ def fingerprints(words: pa.Array) -> np.ndarray:
     return np.add.reduceat(parts, starts).view(np.int64) if len(starts) else np.zeros(0, np.int64)
 
 
-def train(rows: DataFrame, ranks: dict[bytes, int]) -> AttentionModel:
-    """The attention model, from a stretch of each of ``SAMPLE_TEXTS`` texts to learn from, chosen by a hash of their keys."""
-    begin = F.pmod(F.xxhash64("key"), F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    stretch = F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
-    chosen = rows.where("learn AND text IS NOT NULL").withColumn("order", F.xxhash64("key", F.lit("sample")))
-    # The hashes alone find the last one to take, so that few texts are sent here, however many tasks there are.
-    least = [r[0] for r in chosen.select("order").orderBy("order").limit(SAMPLE_TEXTS).collect()]
-    taken = chosen.where(F.col("order") <= max(least, default=0)).select("order", begin.alias("begin"), stretch).limit(SAMPLE_TEXTS)
-    texts = []
-    for row in sorted(taken.collect(), key=lambda r: (r.order, r.text)):
-        codes, words, _ = split_words(pa.array([row.text]))
-        found = words.take(pa.array(codes)).to_pylist()
-        texts.append(found[row.begin > 1 : len(found) - (len(row.text) == SAMPLE_CHARS)])
-    return AttentionModel(ranks).fit(texts)
+def laid_out(texts: pa.Array, ranks: dict[bytes, int]) -> Texts:
+    """Texts as the model studies them."""
+    codes, words, sizes = split_words(texts)
+    return Texts.of(codes, Spelling.of(words.to_pylist(), ranks), sizes)
+
+
+def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts of all batches, in arrays of about ``PART_BYTES``."""
+    for batch in batches:
+        texts = batch["text"].fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // PART_BYTES
+        for i in np.unique(part):
+            yield texts.take(pa.array(np.flatnonzero(part == i)))
+
+
+def train(rows: DataFrame, ranks: dict[bytes, int], size: int) -> AttentionModel:
+    """The attention model, from all texts where ``learn`` holds; ``rows`` have about ``size`` bytes of text.
+
+    In each round every task studies its own texts, and what they found is added up.  The tasks follow the table's partitions,
+    so scores can differ a little between two layouts of the same rows."""
+    spark, model = rows.sparkSession, AttentionModel(ranks)
+    columns = [f"c{m}" for m in range(CHAINS)]
+    draw = F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(1 << 30)) / float(1 << 30)
+    for turn in range(1, ROUNDS + 1):
+        share = max(float(GROWTH) ** (turn - ROUNDS), LEAST_BYTES / max(size, 1))
+        texts = rows.where("learn") if share >= 1 else rows.where(F.col("learn") & (draw < share))
+        sent = spark.sparkContext.broadcast(model)
+
+        def study(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            found = sent.value.study(laid_out(part, sent.value.ranks) for part in parts_of(batches))
+            place = np.flatnonzero(found.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, found[place].astype(np.float32).T)], ["place", *columns])
+
+        found = texts.select("text").mapInArrow(study, "place long, " + ", ".join(f"{c} float" for c in columns))
+        added = found.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+        every = np.zeros((model.rows, CHAINS))
+        every[added["place"].to_numpy()] = np.stack([added[c].to_numpy() for c in columns], 1)
+        model.learn(every)
+        sent.unpersist()
+    return model
 
 
 def score_texts(docs: DataFrame, key: str, text: str, learn: Column, vocabulary: str) -> DataFrame:
@@ -78,7 +108,7 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: Column, vocabulary:
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    model = spark.sparkContext.broadcast(train(rows, read_ranks(vocabulary)))
+    model = spark.sparkContext.broadcast(train(rows, read_ranks(vocabulary), size))
     sliced = rows.withColumn("slice", F.pmod(F.xxhash64("key", F.octet_length("text")), F.lit(size // SLICE_BYTES + 1))).repartition("slice")
 
     def count(part: pa.Table) -> pa.Table:
@@ -116,15 +146,10 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: Column, vocabulary:
             with np.errstate(divide="ignore"):
                 known = np.log(np.insert(seen, n, 0)[:, None] * share / totals)
             likely = np.logaddexp(likely + np.log(1 - SEEN), known + np.log(SEEN))
-        ends = np.cumsum(lengths)
-        before, after = np.full(ends[-1], n), np.full(ends[-1], n + 1)
-        inner = np.ones(ends[-1], bool)
-        inner[ends - 1] = False
-        after[inner] = codes
-        before[1:][inner[:-1]] = codes
-        model_score = model.value.log_probabilities(spelled, likely, before, after, lengths) / np.log(10)
-        seen = seen[np.minimum(after, n)]
-        add = lambda values: np.add.reduceat(values, ends - lengths)
+        laid = Texts.of(codes, spelled, sizes)
+        model_score = model.value.log_probabilities(spelled, likely, laid.before, laid.after, lengths) / np.log(10)
+        seen = seen[np.minimum(laid.after, n)]
+        add = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
         base = add(np.log10(seen + 1.0)) - lengths * np.log10(tokens + different + 1)
         return pa.table({"key": part["key"], "n_tokens": lengths, "n_known": add((seen > 0).astype(np.int64)), "base_score": base, "score": add(model_score)})
 

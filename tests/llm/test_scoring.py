@@ -96,6 +96,18 @@ def test_odd_rows(spark, vocabulary):
     assert scoring.score_texts(docs.limit(0), "id", "text", F.lit(True), vocabulary).count() == 0
 
 
+def test_the_model_learns_from_whole_texts_and_all_of_them(spark, vocabulary):
+    """Each made-up text has spellings that no other one has, one at its start and one at its end."""
+    letters = [chr(c) for c in range(0x100, 0x600)]
+    rows = [(i, f"{a}{b} " * 400 + "x " * 1000 + f"{b}{a} " * 400, True) for i, (a, b) in enumerate(zip(letters[::2], letters[1::2]))]
+    rows += [(i, "x", True) for i in range(len(rows), 3000)]
+    ranks = attention.read_ranks(vocabulary)
+    model = scoring.train(spark.createDataFrame(rows, "key long, text string, learn boolean"), ranks, 1 << 20)
+    seen = attention.Spelling.of(sorted({w for r in rows for w in words(r[1])}), ranks)
+    unseen = attention.AttentionModel(ranks).by_chain(seen)[0]
+    assert (model.by_chain(seen)[0].max(1)[:-2] > unseen.max(1)[:-2] + 5).all()
+
+
 def test_words_are_split_as_stated():
     text = " a\x0bB\x1fc\x85d  É\x1c\n\r\x0c "
     codes, found, sizes = scoring.split_words(pa.array([text, None, "", "b a"]))
